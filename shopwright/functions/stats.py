@@ -48,8 +48,8 @@ def box_stats(df: DataFrame, value: str, k: float = 1.5, by: Sequence[str] = ())
     """
     hist = value_counts(df, value, by)
     quart = quantiles_from_counts(hist, [0.25, 0.75], by).select(
-        *by, F.col("q0").alias("p25"), F.col("q1").alias("p75"), "n")
-    fences = quart.select(*by, "p25", "p75", "n",
+        *by, F.col("q0").alias("p25"), F.col("q1").alias("p75"), F.col("n").alias("_total"))
+    fences = quart.select(*by, "p25", "p75", "_total",
                           (F.col("p25") - k * (F.col("p75") - F.col("p25"))).alias("lower"),
                           (F.col("p75") + k * (F.col("p75") - F.col("p25"))).alias("upper"))
     joined = hist.join(fences, list(by)) if by else hist.crossJoin(fences)  # one-row statistics
@@ -60,7 +60,7 @@ def box_stats(df: DataFrame, value: str, k: float = 1.5, by: Sequence[str] = ())
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
         F.sum(F.when(~inside, F.col("n")).otherwise(0)).alias("outliers"),
-        F.first("n").alias("n"))
+        F.first("_total").alias("n"))
 
 
 def fence_flags(df: DataFrame, value: str, k: float = 1.5, flag: str = "is_outlier") -> DataFrame:

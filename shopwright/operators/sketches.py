@@ -1,0 +1,46 @@
+"""One-pass approximate summaries."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def heavy_hitters(df: DataFrame, key: str, counters: int = 1000) -> DataFrame:
+    """Frequent keys in one pass, over-counting by at most rows / (counters + 1), never under.
+
+    Each task counts its keys and keeps only its ``counters`` largest; every dropped key has
+    at most ``m``, the largest dropped count (so m <= task rows / (counters + 1)). A key's
+    estimate is the sum over tasks of its kept count, or that task's ``m`` where it was
+    dropped. Returns ``key``, ``estimate`` and ``total`` (all rows), for every key kept by
+    at least one task; a key kept by none has at most sum(m) <= total / (counters + 1) rows.
+    """
+    marker = "\u0000m"
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        rows = 0
+        for b in batches:
+            rows += len(b)
+            c = b[key].value_counts(dropna=True)
+            counts = c if counts is None else counts.add(c, fill_value=0)
+        if counts is None:
+            return
+        counts = counts.sort_values(ascending=False, kind="stable")
+        kept, dropped = counts.iloc[:counters], counts.iloc[counters:]
+        m = int(dropped.iloc[0]) if len(dropped) else 0
+        out = pd.DataFrame({"k": kept.index.astype(str), "excess": kept.values.astype("int64") - m,
+                            "m": m, "rows": 0})
+        meta = pd.DataFrame({"k": [marker], "excess": [0], "m": [m], "rows": [rows]})
+        yield pd.concat([out, meta], ignore_index=True)
+
+    parts = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
+        summarize, "k string, excess long, m long, rows long")
+    meta = parts.where(F.col("k") == marker).agg(F.sum("m").alias("slack"), F.sum("rows").alias("total"))
+    kept = parts.where(F.col("k") != marker).groupBy("k").agg(F.sum("excess").alias("excess"))
+    return kept.crossJoin(meta).select(  # meta: one row of totals
+        F.col("k").alias(key), (F.col("excess") + F.col("slack")).cast("long").alias("estimate"),
+        F.col("total").cast("long").alias("total"))
