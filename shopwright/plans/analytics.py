@@ -39,6 +39,15 @@ def _person_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _purchases(spark, folder).join(customers, "customer_id", "inner")
 
 
+def delivery_time_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and mean delivery days (purchase to delivery) per status, on repaired orders."""
+    o = build_order_fact(spark, folder)
+    return o.groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("order_delivered_customer_date").alias("delivered"),
+        F.avg(days_between("order_purchase_timestamp", "order_delivered_customer_date")).alias("mean_delivery_days"))
+
+
 def on_time_delivery_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Share of delivered orders that arrived by their estimated date, per purchase month."""
     o = build_order_fact(spark, folder).where(

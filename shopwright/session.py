@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,13 +31,15 @@ def local_session(app: str = "shopwright", cores: int | str = "*", shuffle_parti
     return spark
 
 
-def work_dir(spark: SparkSession, local_fallback: bool = False) -> str:
+def work_dir(spark: SparkSession, local_fallback: bool | None = None) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system path set by the deployment. Only for
-    local runs (``local_fallback=True``) a fresh folder is made and registered when unset.
+    local sessions (or ``local_fallback=True``) a fresh folder is made and registered when unset.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if local_fallback is None:
+        local_fallback = spark.sparkContext.master.startswith("local")
     if not path:
         if not local_fallback:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
@@ -44,3 +47,8 @@ def work_dir(spark: SparkSession, local_fallback: bool = False) -> str:
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def fresh_dir(spark: SparkSession, kind: str) -> str:
+    """A new, unused folder under the shared work folder, e.g. for one run's checkpoints."""
+    return f"{work_dir(spark)}/{kind}-{uuid.uuid4().hex}"
