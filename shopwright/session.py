@@ -32,21 +32,26 @@ def local_session(app: str = "shopwright", cores: int | str = "*", shuffle_parti
 
 
 def work_dir(spark: SparkSession, local_fallback: bool | None = None) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared work folder: the context's checkpoint directory.
 
-    On a cluster this must be a shared file system path set by the deployment. Only for
-    local sessions (or ``local_fallback=True``) a fresh folder is made and registered when unset.
+    On a cluster it comes from ``spark.checkpoint.dir`` (a shared file system path set by the
+    deployment) or an earlier ``setCheckpointDir``. Only for local sessions (or with
+    ``local_fallback=True``) a fresh folder is made and registered when none is set.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if local_fallback is None:
-        local_fallback = spark.sparkContext.master.startswith("local")
-    if not path:
-        if not local_fallback:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        path = tempfile.mkdtemp(prefix="shopwright-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+        local_fallback = sc.master.startswith("local")
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif local_fallback:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopwright-"))
+    else:
+        raise RuntimeError("no checkpoint directory: set spark.checkpoint.dir to a shared folder")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, kind: str) -> str:
