@@ -11,10 +11,14 @@ import pandas as pd
 from shopwright.sources.raw import RAW_TABLES
 
 
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_result(folder: str, sql: str, positions: bool = False) -> pd.DataFrame:
     con = duckdb.connect()
     for name in RAW_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        if positions:
+            con.execute(f"CREATE VIEW {name} AS SELECT * EXCLUDE (file_row_number), file_row_number AS position "
+                        f"FROM read_parquet('{folder}/{name}.parquet', file_row_number = true)")
+        else:
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con.execute(sql).df()
 
 
