@@ -79,8 +79,9 @@ def trimmed_gap_stats(df: DataFrame, gap: str | Column, k: float = 1.5) -> dict:
     Over non-null gaps g with d = floor(g in days): p25 and p75 are interpolated quartiles of d;
     the mean is taken over gaps whose d lies within [p25 - k IQR, p75 + k IQR], at microsecond
     precision (exact decimal sum, rounded half-even to whole microseconds).
-    One aggregation per call: a per-day histogram (count and exact sum) is built with partial
-    aggregation, and quartiles and the fenced mean are read off that small histogram.
+    One job: a per-day histogram (count and exact sum) is built with partial aggregation; its
+    rows, one per distinct day count, are then reduced together: the quartiles with
+    ``percentile`` and the fenced sums over the same histogram held as an array.
     Returns p25_days, p75_days, kept and mean_micros (None when nothing is kept).
     """
     from shopwright.functions.columns import floor_days
@@ -88,18 +89,21 @@ def trimmed_gap_stats(df: DataFrame, gap: str | Column, k: float = 1.5) -> dict:
     per_day = (df.select(g.alias("g")).where(F.col("g").isNotNull())
                .select(floor_days(F.col("g")).alias("d"), F.col("g").cast("decimal(38,0)").alias("g"))
                .groupBy("d").agg(F.count(F.lit(1)).alias("n"), F.sum("g").alias("s")))
-    quart = quantiles_from_counts(per_day.select(F.col("d").alias("v"), "n"), [0.25, 0.75])
-    fenced = (per_day.crossJoin(quart.select(F.col("q0").alias("p25"), F.col("q1").alias("p75")))  # one-row statistics
-              .withColumn("lo", F.col("p25") - k * (F.col("p75") - F.col("p25")))
-              .withColumn("hi", F.col("p75") + k * (F.col("p75") - F.col("p25"))))
-    keep = (F.col("d") >= F.col("lo")) & (F.col("d") <= F.col("hi"))
-    row = fenced.agg(F.first("p25").alias("p25"), F.first("p75").alias("p75"),
-                     F.sum(F.when(keep, F.col("n")).otherwise(0)).alias("kept"),
-                     F.sum(F.when(keep, F.col("s"))).alias("s")).collect()[0]
-    kept = int(row["kept"] or 0)
+    summary = per_day.agg(F.percentile(F.col("d"), [0.25, 0.75], F.col("n")).alias("q"),
+                          F.collect_list(F.struct("d", "n", "s")).alias("h"))
+    row = summary.collect()[0]
+    if row["q"] is None:
+        return {"p25_days": None, "p75_days": None, "kept": 0, "mean_micros": None}
+    p25, p75 = float(row["q"][0]), float(row["q"][1])
+    lo, hi = p25 - k * (p75 - p25), p75 + k * (p75 - p25)
+    kept, total = 0, Decimal(0)
+    for b in row["h"]:
+        if lo <= b["d"] <= hi:
+            kept += int(b["n"])
+            total += Decimal(b["s"])
     mean = None
-    if kept and row["s"] is not None:
+    if kept:
         with localcontext() as ctx:
             ctx.prec = 80
-            mean = int((Decimal(row["s"]) / Decimal(kept)).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
-    return {"p25_days": row["p25"], "p75_days": row["p75"], "kept": kept, "mean_micros": mean}
+            mean = int((total / Decimal(kept)).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
+    return {"p25_days": p25, "p75_days": p75, "kept": kept, "mean_micros": mean}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import broadcast_if_small
+from shopwright.session import materialize
 
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "k", partitions: int | None = None) -> DataFrame:
@@ -40,7 +41,9 @@ def selected_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Seque
     Returns ``*by``, ``n`` and one column ``q0, q1, ...`` per quantile.
     """
     by = list(by)
-    base = df.select(*by, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    # The narrow (group, value) input is read three times, so it is written once to the
+    # work folder instead of being recomputed from its sources each time.
+    base = materialize(df.select(*by, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull()), "quantile-input")
     margin = 4.0 / accuracy
     probs = []
     for q in qs:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopwright.functions.columns import title_case
 from shopwright.operators.joins import broadcast_if_small, enrich_by_zip
 from shopwright.operators.repair import impute_median, repair_coordinates
+from shopwright.session import materialize
 from shopwright.sources.raw import read_raw
 
 # The unknown-category member: Portuguese name and English name, as the warehouse expects them.
@@ -42,6 +43,8 @@ def geolocation_dim(geolocation: DataFrame, states: DataFrame, gazetteer: DataFr
     position. It is partially aggregated on the map side, so the hot zip holding a tenth of
     all rows shrinks to one row per task before the shuffle. The state lookup (a bounded
     list of codes) is a broadcast join; title case and repairs run on one row per zip.
+    The result is checkpointed: several tables are enriched from it and its size is checked
+    before it is broadcast, and neither should rescan the largest raw table.
     """
     codes = broadcast_if_small(states.select(F.col("sigla").alias("_sigla"), F.col("nome").alias("_nome"))
                                .where(F.col("_sigla").isNotNull()).dropDuplicates(["_sigla"]))
@@ -52,7 +55,8 @@ def geolocation_dim(geolocation: DataFrame, states: DataFrame, gazetteer: DataFr
                        F.col("r.geolocation_lng").alias("geolongitud"),
                        title_case(F.col("r.geolocation_city")).alias("city"),
                        F.col("r._nome").alias("state_name"))
-    return repair_coordinates(dim, gazetteer).select("zip_code", "geolatitud", "geolongitud", "city", "state_name")
+    out = repair_coordinates(dim, gazetteer).select("zip_code", "geolatitud", "geolongitud", "city", "state_name")
+    return materialize(out, "geolocation-dim")
 
 
 def seller_dim(sellers: DataFrame, geo_dim: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Tables are Parquet folders under a warehouse root. Parquet tables cannot enforce keys, so
 the load checks them itself: every primary key must be non-null and unique, and every
 non-null foreign key must have a parent. A load builds all ten tables, adds key-only parent
-rows, checkpoints them (cutting lineage into ``spark.checkpoint.dir``), validates, and only
-then writes them parents first. A log row is appended after each table and a completion
+rows, stages them as Parquet under the checkpoint directory (cutting lineage, so validation
+and writing never recompute them), validates, and only then writes them parents first. A log row is appended after each table and a completion
 marker is written last, so a stopped load resumes where it stopped and a finished load is
 never repeated.
 """
@@ -23,6 +23,7 @@ from shopwright.operators.ranking import global_position
 from shopwright.operators.repair import repair_orders
 from shopwright.plans.dimensions import category_dim, customer_dim, geolocation_dim, product_dim, seller_dim
 from shopwright.plans.facts import closed_deal_fact, item_fact, parse_orders, payment_fact, review_fact
+from shopwright.session import materialize
 from shopwright.sources.files import csv_sink, dated_snapshot, stage_batch, table_exists
 from shopwright.sources.raw import RAW_TABLES, read_raw
 
@@ -133,7 +134,7 @@ def initial_load(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
     if table_exists(spark, _path(root, LOG_TABLE)):
         done = {r["table_name"] for r in spark.read.parquet(_path(root, LOG_TABLE)).select("table_name").collect()}
     tables = add_inferred_parents({k: v for k, v in build_tables(sources).items()})
-    tables = {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    tables = {name: materialize(df, f"load-{name}") for name, df in tables.items()}
     bad = key_report(tables).where(F.col("violations") > 0).collect()
     if bad:
         detail = ", ".join(f"{r['table_name']}.{r['column_name']} ({r['kind']}): {r['violations']}" for r in bad)
@@ -201,7 +202,7 @@ def merge_orders(spark: SparkSession, root: str, batch: DataFrame, run_date: str
     dated_snapshot(stage_batch(repaired, target.schema), _path(archive, "data_order"), run_date)
     staged = spark.read.parquet(_path(archive, "data_order")).where(F.col("load_date") == F.lit(run_date).cast("date"))
     fresh = new_keys(stage_batch(staged, target.schema), target, "order_id").dropDuplicates(["order_id"])
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh, "order-delta")
     customers_path = _path(root, "customer")
     customers = spark.read.parquet(customers_path)
     infer_members(customers, fresh, "customer_id").write.mode("append").parquet(customers_path)
@@ -228,7 +229,8 @@ def merge_reviews(spark: SparkSession, root: str, batch: DataFrame, orders: Data
                        "left_anti")
     first = unseen.groupBy("source_review_id", "order_id").agg(
         F.min(F.struct("batch_position", "review_score", "review_creation_date")).alias("r")).select(
-        "source_review_id", "order_id", "r.*").checkpoint(eager=True)
+        "source_review_id", "order_id", "r.*")
+    first = materialize(first, "review-delta")
     start = target.agg(F.coalesce(F.max("review_id"), F.lit(-1)).alias("_max"))
     numbered = global_position(first, [F.col("batch_position").asc()], "_k").crossJoin(start)  # start: one row
     fresh = numbered.select((F.col("_max") + F.col("_k")).alias("review_id"), "source_review_id", "order_id",

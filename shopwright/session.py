@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: naive timestamps are compared in UTC, AQE re-plans joins and
 # coalesces shuffle partitions at run time, and skewed sort-merge joins are split.
@@ -57,3 +57,14 @@ def work_dir(spark: SparkSession, local_fallback: bool | None = None) -> str:
 def fresh_dir(spark: SparkSession, kind: str) -> str:
     """A new, unused folder under the shared work folder, e.g. for one run's checkpoints."""
     return f"{work_dir(spark)}/{kind}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, kind: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the work folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan only once, stores columns
+    (so later reads prune them) and survives lost executors, since the files are shared.
+    """
+    path = fresh_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
