@@ -31,12 +31,18 @@ def distinct_geolocation_rows(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_customer_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Raw customer cities ranked by how many customers name them, most frequent first.
 
-    The ranking window runs over one row per distinct city spelling, after aggregation.
+    A city's rank is 1 + the number of cities with strictly more customers, so it depends only
+    on its count. The ranking runs over the distinct count values, of which there are at most
+    sqrt(2 * rows) (distinct counts c1 < c2 < ... need at least 1 + 2 + ... rows), and that
+    small table is broadcast back to the cities.
     """
     counts = (read_raw(spark, folder, "shop_customers").where(F.col("customer_city").isNotNull())
               .groupBy("customer_city").agg(F.count(F.lit(1)).alias("customers")))
-    ranked = counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("customers"))).cast("long"))
-    return ranked.orderBy(F.desc("customers"), F.asc("customer_city"))
+    levels = counts.groupBy("customers").agg(F.count(F.lit(1)).alias("cities"))
+    above = Window.orderBy(F.desc("customers")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select("customers", (1 + F.coalesce(F.sum("cities").over(above), F.lit(0))).cast("long").alias("rank"))
+    return (counts.join(F.broadcast(ranks), "customers").select("customer_city", "customers", "rank")
+            .orderBy(F.desc("customers"), F.asc("customer_city")))
 
 
 def product_measure_medians(spark: SparkSession, folder: str) -> DataFrame:
