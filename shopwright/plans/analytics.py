@@ -140,7 +140,11 @@ def seller_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_sellers_by_month(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
-    """The ``top`` sellers by item revenue in each purchase month, ties at the boundary kept."""
+    """The ``top`` sellers by item revenue in each purchase month, ties at the boundary kept.
+
+    The rank filter lets Spark plan a partial window group limit before the shuffle, so each
+    task sends only its own top sellers per month.
+    """
     per_order = _raw(spark, folder, "shop_order_items").groupBy("order_id", "seller_id").agg(F.sum("price").alias("r"))
     months = _purchases(spark, folder).select("order_id", month_start("purchased_at").alias("month"))
     revenue = per_order.join(months, "order_id", "inner").groupBy("month", "seller_id").agg(F.sum("r").alias("revenue"))
