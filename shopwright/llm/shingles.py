@@ -6,10 +6,13 @@ letters and characters stay as they are. A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -79,3 +82,14 @@ def slices(counts: np.ndarray, limit: int) -> Iterator[slice]:
         total += int(n)
     if start < len(counts):
         yield slice(start, len(counts))
+
+
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` with batches of few megabytes, since texts can be long.
+
+    The batch size is a setting of the session, which stays as set here: Spark reads it when the
+    result is computed.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df.mapInArrow(function, schema)

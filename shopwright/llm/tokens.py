@@ -16,7 +16,7 @@ if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 #: Pieces that a task remembers; beyond, it starts anew. With their ids about 200 bytes each.
-KEPT = 600_000
+KEPT = 300_000
 
 
 def load(path: str) -> Tokenizer:
@@ -87,9 +87,9 @@ class PieceEncoder:
             number, text = self.mark
             alone = [p for p in new if text in p]
             together = [p for p in new if text not in p] if alone else new
-            parts = [together[at : at + 500] for at in range(0, len(together), 500)]
-            for part, found in zip(parts, self.tokenizer.encode_batch_fast([text.join(p) for p in parts], add_special_tokens=False), strict=True):
-                ids = array("I", found.ids)
+            for at in range(0, len(together), 1000):
+                part = together[at : at + 1000]
+                ids = array("I", self.tokenizer.encode_batch_fast([text.join(part)], add_special_tokens=False)[0].ids)
                 ends = np.flatnonzero(np.frombuffer(ids, dtype="<u4") == number).tolist()
                 raw, begin = ids.tobytes(), 0
                 for piece, end in zip(part, [*ends, len(ids)], strict=True):
@@ -101,7 +101,7 @@ class PieceEncoder:
         return [self.known[p] for p in pieces]
 
 
-def text_slices(texts: pa.Array, limit: int = 8_000_000) -> list[slice]:
+def text_slices(texts: pa.Array, limit: int = 3_000_000) -> list[slice]:
     """Consecutive slices of texts with about ``limit`` bytes each, or one text if it has more."""
     from shopwright.llm.shingles import slices
 

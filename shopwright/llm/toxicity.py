@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from shopwright.llm.shingles import MIX, letters_only, mixed, slices, word_hashes
 
 #: Coordinates of the hashed feature space; the last one is the bias.
-DIMENSIONS = 2**22
+DIMENSIONS = 2**21
 #: Rate, smoothing, L1 and L2 terms of the learner, and passes over the sample.
 ALPHA, BETA, L1, L2, PASSES = 0.5, 1.0, 2.0, 0.0, 4
 #: Labelled rows that are learnt from at most: those with the smallest hash of their id.
@@ -40,8 +40,10 @@ def features(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def learn(texts: Sequence[str | None], labels: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Fit the regression; return the coordinates with a weight, and the weights."""
-    values, counts = features(texts)
-    rows = [np.append(np.unique(x), DIMENSIONS - 1) for x in np.split(values, np.cumsum(counts)[:-1])]
+    rows: list[np.ndarray] = []
+    for part in slices(np.array([len(t or "") for t in texts]), 1_500_000):
+        values, counts = features(texts[part])
+        rows += [np.append(np.unique(x), DIMENSIONS - 1).astype(np.int32) for x in np.split(values, np.cumsum(counts)[:-1])]
     z, n = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
     l1 = np.full(DIMENSIONS, L1)
     l1[-1] = 0
