@@ -9,6 +9,7 @@ from shopwright.llm.decontamination import contained_items
 from shopwright.llm.line_runs import drop_repeated_runs
 from shopwright.llm.near_duplicates import near_duplicates
 from shopwright.llm.packing import pack
+from shopwright.llm.private_data import PATTERNS, private_spans, span_list
 from shopwright.llm.token_counts import count_tokens
 from shopwright.llm.toxicity import held_out, toxicity_scores
 
@@ -46,3 +47,11 @@ def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFra
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of each document's tokens in training sequences of 2048 tokens."""
     return pack(spark.read.parquet(f"{folder}/documents.parquet")).withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of emails, IP addresses, card and phone numbers in each document, and all spans with secrets."""
+    found = private_spans(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.concat("base", "added")).alias("spans"))
