@@ -52,6 +52,6 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Number and places of emails, IP addresses, card and phone numbers in each document, and all spans with secrets."""
     found = private_spans(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    counts = [(F.size("base") - F.size(F.array_remove("base.kind", kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.concat("base", "added")).alias("spans"))
