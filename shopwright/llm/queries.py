@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.decontamination import contained_items
+from shopwright.llm.domain_scores import cross_entropy_difference
 from shopwright.llm.line_runs import drop_repeated_runs
 from shopwright.llm.near_duplicates import near_duplicates
+from shopwright.llm.neighbours import nearest_neighbours
 from shopwright.llm.packing import pack
 from shopwright.llm.private_data import PATTERNS, private_spans, span_list
 from shopwright.llm.token_counts import count_tokens
@@ -55,3 +57,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("base") - F.size(F.array_remove("base.kind", kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.concat("base", "added")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of each hundredth vector, among all others."""
+    found = nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each document is to those labelled as good: loss for each word, less that of all documents."""
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(good, "doc_id", "left")
+    return cross_entropy_difference(docs, F.col("good")).withColumnRenamed("id", "doc_id")
