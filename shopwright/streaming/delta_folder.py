@@ -1,8 +1,9 @@
 """A drop folder of delta batches, routed by name to the warehouse merges.
 
-Batches arrive as Parquet datasets whose names start with a warehouse table name
-(``customer``, ``data_order``, ``data_review``). One file stream per table watches the folder
-with a name glob, so files with other names are never read. Each micro-batch is merged
+Batches arrive as Parquet files or folders named after a warehouse table (``customer``,
+``data_order``, ``data_review``), with or without ``.parquet``. One file stream per table watches
+the folder for exactly these names, so others are never read. Each file is one micro-batch with
+its own archive folder, which only a rerun of that batch replaces. Each micro-batch is merged
 insert-only, so the checkpoint (files already processed) and the tables themselves make
 restarts and replays add nothing. The three streams run in turn: customers, then orders
 (which may add key-only customers), then reviews (screened against the loaded orders).
@@ -20,7 +21,8 @@ ROUTED_TABLES = ("customer", "data_order", "data_review")
 
 
 def _route(spark: SparkSession, drop: str, table: str, schema) -> DataFrame:
-    return (spark.readStream.schema(schema).parquet(f"{drop.rstrip('/')}/{table}*")
+    named = f"{drop.rstrip('/')}/{table}{{,.parquet}}"
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(named)
             .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
 
 
@@ -36,15 +38,15 @@ def process_drop_folder(spark: SparkSession, drop: str, root: str, archive: str,
 
     ``schemas`` maps each routed table to the raw schema of its batches.
     """
-    def customers(batch: DataFrame, _id: int) -> None:
-        merge_customers(spark, root, batch.drop("_file", "_row"), geo_dim, run_date, archive)
+    def customers(batch: DataFrame, batch_id: int) -> None:
+        merge_customers(spark, root, batch.drop("_file", "_row"), geo_dim, run_date, f"{archive}/batch={batch_id}")
 
-    def orders(batch: DataFrame, _id: int) -> None:
-        merge_orders(spark, root, batch.drop("_file", "_row"), run_date, archive)
+    def orders(batch: DataFrame, batch_id: int) -> None:
+        merge_orders(spark, root, batch.drop("_file", "_row"), run_date, f"{archive}/batch={batch_id}")
 
-    def reviews(batch: DataFrame, _id: int) -> None:
+    def reviews(batch: DataFrame, batch_id: int) -> None:
         known = spark.read.parquet(f"{root.rstrip('/')}/data_order").select("order_id")
-        merge_reviews(spark, root, _in_file_order(batch), known, run_date, archive)
+        merge_reviews(spark, root, _in_file_order(batch), known, run_date, f"{archive}/batch={batch_id}")
 
     for table, handler in zip(ROUTED_TABLES, (customers, orders, reviews)):
         q = (_route(spark, drop, table, schemas[table]).writeStream.foreachBatch(handler)

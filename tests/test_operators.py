@@ -145,6 +145,15 @@ def test_global_position_matches_sorted_order(spark):
     assert got == want
 
 
+def test_global_position_with_other_columns(spark):
+    df = spark.range(400_000).select(F.xxhash64("id").alias("x"), F.sha2(F.col("id").cast("string"), 256).alias("note"), "id")
+    got = global_position(df, [F.col("x").asc()], "k", partitions=16)
+    ends = got.agg(F.min("k"), F.max("k"), F.count_distinct("k")).first()
+    assert tuple(ends) == (1, 400_000, 400_000)
+    after = got.select((F.col("k") - 1).alias("k"), F.col("x").alias("next"))
+    assert got.join(after, "k").where("x >= next").count() == 0
+
+
 @pytest.mark.parametrize("accuracy", [10000, 10])
 def test_selected_quantiles_are_exact(spark, accuracy):
     rnd = random.Random(11)
