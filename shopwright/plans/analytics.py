@@ -114,7 +114,7 @@ def satisfaction_by_category(spark: SparkSession, folder: str) -> DataFrame:
     reviews = build_review_fact(spark, folder).where(F.col("order_id").isNotNull())
     per_order = reviews.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("score_sum"),
-        F.count("review_score").alias("score_n"), F.count_if(F.col("review_score") <= 2).alias("low"))
+        F.count("review_score").alias("score_n"), F.count_if(F.col("review_score").isin(1, 2)).alias("low"))
     joined = per_order.join(_order_categories(spark, folder), "order_id", "inner")
     out = joined.groupBy("product_category_name_english").agg(
         F.sum("reviews").alias("reviews"), F.sum("score_sum").alias("score_sum"), F.sum("score_n").alias("score_n"),

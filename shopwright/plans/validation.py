@@ -84,7 +84,7 @@ def validate_sources(spark: SparkSession, folder: str, quarantine: str | None =
             data_cols = [c for c in raw.columns if c != "position"]
             bad = flag_rules(raw, rules).where(F.size("broken_rules") > 0).select(
                 F.lit(SHORT_NAMES[name]).alias("table_name"), "position", "broken_rules",
-                F.to_json(F.struct(*data_cols)).alias("record"))
+                F.to_json(F.struct(*data_cols), {"ignoreNullFields": "false"}).alias("record"))
             bad.write.mode("overwrite").partitionBy("table_name").option("partitionOverwriteMode", "dynamic").parquet(quarantine)
     return reduce(DataFrame.unionByName, counts)
 

@@ -26,8 +26,10 @@ def json_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Normalized CSV: a header, no index column, fields with commas, quotes or line breaks quoted, nulls empty."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """Normalized CSV: a header, no index column, fields with commas, quotes or line breaks quoted,
+    nulls empty, spaces around values kept."""
+    (df.write.mode(mode).option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
