@@ -3,7 +3,8 @@
 A SetSketch holds, for each of its registers, the minimum of exponentially distributed values of all
 shingles, truncated to exponentially spaced levels. Equal registers become likelier with similarity,
 so bands of registers serve as buckets; two sketches with known set sizes give a likelihood of the
-similarity, which sorts out most candidates; the full shingle sets confirm each link.
+similarity, which sorts out most candidates; within large buckets, samples of the shingle sets (whole sets
+for shorter texts) sort out most others; the full shingle sets confirm each link.
 """
 
 from __future__ import annotations
@@ -28,6 +29,41 @@ BASE, RATE = 1.001, 20.0
 SLACK = 4.0
 #: Rows of one side that are compared at once in one task.
 CELL = 2048
+#: Shingle sets of twice this size or more are sampled for these comparisons, to about this size or more.
+SAMPLED = 512
+
+
+def _level(sizes: np.ndarray) -> np.ndarray:
+    """How often a set of each size is halved for its sample."""
+    return np.maximum(np.log2(np.maximum(sizes, 1) / SAMPLED), 0).astype(np.int64)
+
+
+def _samples(sets: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+    """Of each set the hashes that end in as many zero bits as its level, cut to 32 bits, and how many
+    of these a set of the next level would keep."""
+    levels = _level(np.array([len(x) for x in sets])).tolist()
+    kept = [x[x & np.uint64(2**k - 1) == 0] for x, k in zip(sets, levels, strict=True)]
+    deeper = [int((x & np.uint64(2 ** (k + 1) - 1) == 0).sum()) for x, k in zip(kept, levels, strict=True)]
+    return [(x >> np.uint64(32)).astype("<u4").tobytes() for x in kept], np.array(deeper, dtype=np.int64)
+
+
+def _common(samples: list[bytes], left: np.ndarray, right: np.ndarray, width: int = 4096) -> np.ndarray:
+    """How many sampled hashes the rows of each pair share, counted on bit sets of ``width`` hashes at a time."""
+    rows, at = np.unique(np.concatenate([left, right]), return_inverse=True)
+    parts = [np.frombuffer(samples[i], dtype="<u4") for i in rows]
+    owner = np.repeat(np.arange(len(rows)), [len(x) for x in parts])
+    known, code = np.unique(np.concatenate(parts), return_inverse=True)
+    width = min(width, -(-len(known) // 64) * 64)
+    total = np.zeros(len(left), dtype=np.int64)
+    for low in range(0, len(known), width or 1):
+        here = (code >= low) & (code < low + width)
+        bits = np.zeros((len(rows), width), dtype=bool)
+        bits[owner[here], code[here] - low] = True
+        packed = np.packbits(bits, axis=1).view(np.uint64)
+        for k in range(0, len(left), 50_000):
+            a, b = at[k : min(k + 50_000, len(left))], at[len(left) + k : len(left) + k + 50_000]
+            total[k : k + 50_000] += np.bitwise_count(packed[a] & packed[b]).sum(axis=1, dtype=np.int64)
+    return total
 
 
 def registers(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -46,7 +82,8 @@ def registers(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """(id, text) to (id, size, print, registers): set size, 16-byte content print and sketch of each set."""
+    """(id, text) to (id, size, print, registers, sample, deeper): set size, 16-byte content print, sketch and
+    sample of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
@@ -56,6 +93,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 sizes = np.array([len(x) for x in sets])
                 full = np.flatnonzero(sizes)
                 prints, rows = [None] * len(sets), [None] * len(sets)
+                sample, deeper = _samples(sets)
                 if len(full):
                     values, starts = np.concatenate(sets), np.cumsum(sizes[full]) - sizes[full]
                     both = np.stack([np.add.reduceat(mixed(values + np.uint64(k)), starts) for k in (1, 2)], axis=1)
@@ -63,10 +101,11 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                     for i, a, b in zip(full, both, sketch, strict=True):
                         prints[i], rows[i] = a.tobytes(), b.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(part.start, part.stop - part.start), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(rows, pa.binary())],
-                    ["id", "size", "print", "registers"])
+                    [ids.slice(part.start, part.stop - part.start), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(rows, pa.binary()),
+                     pa.array(sample, pa.binary()), pa.array(deeper)],
+                    ["id", "size", "print", "registers", "sample", "deeper"])
 
-    return docs.select("id", "text").mapInArrow(run, "id long, size long, print binary, registers binary")
+    return docs.select("id", "text").mapInArrow(run, "id long, size long, print binary, registers binary, sample binary, deeper long")
 
 
 def likeliest_similarity(more: np.ndarray, less: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -124,20 +163,21 @@ def _cross_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, percent:
     placed = members.join(roots, members.id == roots.node, "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
     per = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     open_ = per.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    rows = placed.join(open_.select("bucket", "n", "main"), "bucket").join(sets.select("id", "size", "registers"), "id")
+    rows = placed.join(open_.select("bucket", "n", "main"), "bucket").join(sets.select("id", "size", "registers", "sample", "deeper"), "id")
     rows = rows.withColumn("across", F.ceil(F.col("n") / CELL).cast("int")).withColumn("down", F.ceil((F.col("n") - F.col("main.n")) / CELL).cast("int"))
     spot = F.xxhash64("id")
     anchor = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda i: F.struct(i.alias("i"), F.pmod(spot, "across").cast("int").alias("j"), F.lit(False).alias("probe")))
     probe = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda j: F.struct(F.pmod(spot, "down").cast("int").alias("i"), j.alias("j"), F.lit(True).alias("probe")))
     cells = rows.withColumn("cell", F.explode(F.when(F.col("root") == F.col("main.root"), anchor).otherwise(F.concat(anchor, probe))))
-    cells = cells.select(F.xxhash64("bucket", "cell.i", "cell.j").alias("cell"), "cell.probe", "id", "root", "size", "registers")
-    floor = _floor(percent)
+    cells = cells.select(F.xxhash64("bucket", "cell.i", "cell.j").alias("cell"), "cell.probe", "id", "root", "size", "deeper", "registers", "sample")
+    floor, share = _floor(percent), percent / 100
 
-    def compare(cell, probe, ids, root, size, sketch) -> Iterator[pa.RecordBatch]:  # rows of whole cells, in order
+    def compare(cell, probe, ids, root, size, deeper, sketch, sample) -> Iterator[pa.RecordBatch]:  # rows of whole cells, in order
         first = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
         length = np.diff(np.r_[first, len(cell)])
         group = np.repeat(np.arange(len(first)), length)
         probes = np.flatnonzero(probe)
+        level, sampled = _level(size), np.array([len(x) // 4 for x in sample])
         for part in slices(length[group[probes]], 200_000):
             p = probes[part]
             n = length[group[p]]
@@ -148,7 +188,16 @@ def _cross_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, percent:
             if not len(left):
                 continue
             guess = _estimates(sketch[left], sketch[right], size[left], size[right])
-            keep = guess >= floor
+            left, right = left[guess >= floor], right[guess >= floor]
+            if not len(left):
+                continue
+            ends = np.flatnonzero(np.diff(group[left])) + 1  # pairs of one cell share many hashes
+            both = np.concatenate([_common(sample, a, b) for a, b in zip(np.split(left, ends), np.split(right, ends), strict=True)])
+            depth = np.maximum(level[left], level[right])
+            united = sum(np.where(level[x] < depth, deeper[x], sampled[x]) for x in (left, right)) - both
+            guess = both / np.maximum(united, 1)
+            error = np.where(depth > 0, SLACK * (share * (1 - share) / np.maximum(united, 1)) ** 0.5, 0.01)  # a few hashes may be equal by chance
+            keep = guess >= share - error
             left, right, guess = left[keep], right[keep], guess[keep]
             if best_only and len(left):
                 order = np.lexsort((-guess, left))
@@ -162,8 +211,8 @@ def _cross_pairs(members: DataFrame, roots: DataFrame, sets: DataFrame, percent:
 
         def flush() -> Iterator[pa.RecordBatch]:
             x = pa.Table.from_batches(kept).combine_chunks()
-            cols = [x[c].to_numpy() for c in ("cell", "probe", "id", "root", "size")]
-            yield from compare(*cols, _sketch_matrix(x["registers"]))
+            cols = [x[c].to_numpy() for c in ("cell", "probe", "id", "root", "size", "deeper")]
+            yield from compare(*cols, _sketch_matrix(x["registers"]), x["sample"].to_pylist())
 
         for batch in batches:
             if not batch.num_rows:
@@ -212,13 +261,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that repeat an id are one node. A null id gets the component of equal texts, or null.
 
     Equal sets are collapsed first. Each bucket then links its rows to the row that shares the most
-    buckets; rows left in other components are compared with the rest of their buckets, first their
-    likeliest partner, then all partners that the sketches don't rule out.
+    buckets. Rows left in other components are compared with the rest of their buckets: their likeliest
+    partner outside their own component, for as long as that joins components (each time at least halving
+    those that can be joined so), then all partners that the sketches don't rule out.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     drawn = materialize(sketches(rows, words), "sketches")
     sets = materialize(drawn.where("size > 0 and id is not null").groupBy("print").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("registers").alias("registers")), "sets")
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "registers", "sample", "deeper")]), "sets")
     bands = [F.xxhash64(F.lit(i), F.substring("registers", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)]
     buckets = sets.select("id", F.explode(F.array(*bands)).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -229,12 +279,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = members.join(weight, "id").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("id"))).alias("top"))
     pairs = members.join(hubs.select("bucket", (-F.col("top.col2")).alias("hub")), "bucket").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     best = _hub_estimates(pairs, sets, percent).groupBy("a").agg(F.max_by("b", "guess").alias("b"))
-    links = materialize(_confirmed(best, texts, words, percent), "confirmed")
-    roots = connected_components(links)
-    for best_only in (True, False):
+    roots = connected_components(materialize(_confirmed(best, texts, words, percent), "confirmed"))
+    best_only = True
+    while True:
         more = materialize(_confirmed(_cross_pairs(members, roots, sets, percent, best_only), texts, words, percent), "confirmed")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            roots = connected_components(links)
+        found_some = not more.isEmpty()
+        if found_some:
+            roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+        if not best_only:
+            break
+        best_only = found_some
     found = sets.join(roots, sets.id == roots.node, "left").select("print", F.coalesce("root", "id").alias("component"))
     return drawn.join(found, "print", "left").select("id", "size", F.coalesce("component", "id").alias("component"))
