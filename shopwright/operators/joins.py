@@ -7,36 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast to every task; anything larger is joined with a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for large inputs;
-    above the bound the planner (and AQE at run time) chooses a shuffle join instead.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def enrich_by_zip(df: DataFrame, zip_col: str, geo_dim: DataFrame) -> DataFrame:
     """Inner join on integer zip; city and state_name come from the geolocation dimension.
 
-    Rows whose zip has no dimension row are dropped. The dimension holds one row per zip
-    prefix, a bounded domain, so it is broadcast and the join needs no shuffle; a hot zip
-    therefore cannot skew it.
+    Rows whose zip has no dimension row are dropped. Spark broadcasts the dimension where its size
+    in bytes allows; in a shuffled join it splits a hot zip.
     """
-    geo = broadcast_if_small(geo_dim.select(F.col("zip_code").alias("_zip"), "city", "state_name"))
+    geo = geo_dim.select(F.col("zip_code").alias("_zip"), "city", "state_name")
     return df.join(geo, F.col(zip_col) == F.col("_zip"), "inner").drop("_zip")
 
 
-def lookup_join(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, how: str = "inner") -> DataFrame:
-    """Join a small lookup on differently named keys."""
-    right = broadcast_if_small(dim)
-    return df.join(right, df[left_on] == right[right_on], how)
-
-
 def drop_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Keep child rows whose key has a parent, plus rows whose key is null."""
     pk = parent_key or key

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.operators.joins import broadcast_if_small
 from shopwright.session import materialize
 
 
@@ -60,8 +59,7 @@ def selected_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Seque
     targets = targets.select(*by, "n", "mn", "mx", "t.*").withColumn(
         "pos", F.col("q") * (F.col("n") - 1)).withColumn("k0", F.floor("pos").cast("long")).withColumn(
         "k1", F.least(F.col("k0") + 1, F.col("n") - 1)).withColumn("frac", F.col("pos") - F.col("k0"))
-    t_small = broadcast_if_small(targets)
-    joined = base.join(t_small, by) if by else base.crossJoin(t_small)  # targets: one row per group and quantile
+    joined = base.join(targets, by) if by else base.crossJoin(targets)  # targets: one row per group and quantile
     counts = joined.groupBy(*by, "qi").agg(
         F.sum(F.when(F.col("v") < F.col("lo"), 1).otherwise(0)).alias("below"),
         F.sum(F.when((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")), 1).otherwise(0)).alias("inside"))
@@ -71,8 +69,7 @@ def selected_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Seque
         F.when(ok, F.col("lo")).otherwise(F.col("mn")).alias("lo"),
         F.when(ok, F.col("hi")).otherwise(F.col("mx")).alias("hi"),
         F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"))
-    c_small = broadcast_if_small(checked)
-    inside = (base.join(c_small, by) if by else base.crossJoin(c_small)).where(  # one row per group and quantile
+    inside = (base.join(checked, by) if by else base.crossJoin(checked)).where(  # one row per group and quantile
         (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
     ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*by, "qi").orderBy("v")) - 1 + F.col("below"))
     picked = ranked.where((F.col("_r") == F.col("k0")) | (F.col("_r") == F.col("k1"))).groupBy(*by, "qi").agg(

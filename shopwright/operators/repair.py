@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shopwright.functions.columns import (add_micros, gap_micros, negate_above, outside_bounds,
                                           round_to_second)
 from shopwright.functions.stats import exact_quantiles, trimmed_gap_stats
-from shopwright.operators.joins import broadcast_if_small
 
 PURCHASE = "order_purchase_timestamp"
 APPROVED = "order_approved_at"
@@ -92,7 +91,7 @@ def repair_coordinates(df: DataFrame, gazetteer: DataFrame, lat: str = "geolatit
                       F.col("_p.latitude").alias("_g_lat"), F.col("_p.longitude").alias("_g_lng")))
     fixed = df.withColumn(lng, negate_above(lng, 0)).withColumn(lat, negate_above(lat, 5))
     flagged = fixed.withColumn("_flag", outside_bounds(lat, lng))
-    joined = flagged.join(broadcast_if_small(places),
+    joined = flagged.join(places,
                           (F.col(state) == F.col("_g_state")) & (F.col(city) == F.col("_g_city")) & F.col("_flag"),
                           "left")
     return (joined.withColumn(lat, F.when(F.col("_flag"), F.col("_g_lat")).otherwise(F.col(lat)))

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import (days_between, floor_days, gap_micros, hours_between,
                                           month_start, parse_ts)
-from shopwright.operators.joins import broadcast_if_small
 from shopwright.operators.ranking import global_position, selected_quantiles
-from shopwright.operators.sketches import heavy_hitters
 from shopwright.plans.dimensions import build_customer_dim, build_geolocation_dim, build_product_dim
 from shopwright.plans.facts import build_item_fact, build_order_fact, build_payment_fact, build_review_fact
 from shopwright.sources.raw import read_raw
@@ -253,9 +251,9 @@ def haversine_km(lat1, lng1, lat2, lng2):
 
 def shipping_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Great-circle distance from seller to customer per (order, seller), from repaired zip coordinates."""
-    geo = broadcast_if_small(build_geolocation_dim(spark, folder).where(
+    geo = (build_geolocation_dim(spark, folder).where(
         F.col("geolatitud").isNotNull() & F.col("geolongitud").isNotNull()).select("zip_code", "geolatitud", "geolongitud"))
-    sellers = broadcast_if_small(_raw(spark, folder, "shop_sellers").select(
+    sellers = (_raw(spark, folder, "shop_sellers").select(
         "seller_id", F.col("seller_zip_code_prefix").alias("seller_zip")))
     customers = _raw(spark, folder, "shop_customers").select("customer_id", F.col("customer_zip_code_prefix").alias("customer_zip"))
     orders = _raw(spark, folder, "shop_orders").select("order_id", "customer_id").join(customers, "customer_id", "inner")
@@ -296,7 +294,7 @@ def seller_late_handoff_rate(spark: SparkSession, folder: str) -> DataFrame:
 def closed_deal_activation(spark: SparkSession, folder: str) -> DataFrame:
     """For each won deal: the seller's first sale and the days it took from the win."""
     deals = _raw(spark, folder, "shop_closed_deals").select("mql_id", "seller_id", parse_ts("won_date").alias("won_date"))
-    deal_sellers = broadcast_if_small(deals.select("seller_id").where(F.col("seller_id").isNotNull()).distinct())
+    deal_sellers = deals.select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
     orders = _purchases(spark, folder).select("order_id", "purchased_at")
     seller_orders = (_raw(spark, folder, "shop_order_items").select("seller_id", "order_id")
                      .join(deal_sellers, "seller_id", "left_semi").distinct())
@@ -353,15 +351,19 @@ def approx_monthly_buyers(spark: SparkSession, folder: str, rsd: float = 0.01) -
         F.count(F.lit(1)).alias("orders"), F.approx_count_distinct("customer_unique_id", rsd).alias("buyers"))
 
 
-def approx_top_products(spark: SparkSession, folder: str, share: float = 0.005, counters: int = 1000) -> DataFrame:
-    """Products sold in more than ``share`` of item rows, found in one pass with bounded state per task.
+def frequent_values(df: DataFrame, column: str, share: float, tracked: int = 10_000) -> DataFrame:
+    """Values on more than ``share`` of all rows, with estimated counts, from one aggregate of bounded size.
 
-    Estimates never under-count and over-count by at most rows / (counters + 1); reporting
-    estimates above ``share`` of all rows keeps every product truly above it and no product
-    below ``share`` minus that error.
+    Estimates never under-count; they over-count by a few rows in ``tracked``. So at most ``2 / share``
+    values can pass, which is how many are asked for.
     """
-    hh = heavy_hitters(_raw(spark, folder, "shop_order_items"), "product_id", counters)
-    return hh.where(F.col("estimate") > F.col("total") * share).select("product_id", F.col("estimate").alias("items"))
+    found = df.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k({column}, {int(2 / share)}, {tracked})").alias("top"))
+    return found.select("rows", F.inline("top")).where(F.col("count") > F.col("rows") * share).select(F.col("item").alias(column), "count")
+
+
+def approx_top_products(spark: SparkSession, folder: str, share: float = 0.005) -> DataFrame:
+    """Products sold in more than ``share`` of item rows, found in one pass."""
+    return frequent_values(_raw(spark, folder, "shop_order_items"), "product_id", share).withColumnRenamed("count", "items")
 
 
 def order_repair_at_scale(spark: SparkSession, folder: str) -> DataFrame:

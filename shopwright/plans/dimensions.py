@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import title_case
-from shopwright.operators.joins import broadcast_if_small, enrich_by_zip
+from shopwright.operators.joins import enrich_by_zip
 from shopwright.operators.repair import impute_median, repair_coordinates
 from shopwright.session import materialize
 from shopwright.sources.raw import read_raw
@@ -46,7 +46,7 @@ def geolocation_dim(geolocation: DataFrame, states: DataFrame, gazetteer: DataFr
     The result is checkpointed: several tables are enriched from it and its size is checked
     before it is broadcast, and neither should rescan the largest raw table.
     """
-    codes = broadcast_if_small(states.select(F.col("sigla").alias("_sigla"), F.col("nome").alias("_nome"))
+    codes = (states.select(F.col("sigla").alias("_sigla"), F.col("nome").alias("_nome"))
                                .where(F.col("_sigla").isNotNull()).dropDuplicates(["_sigla"]))
     known = geolocation.join(codes, F.col("geolocation_state") == F.col("_sigla"), "inner")
     first = known.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code")).agg(
@@ -78,7 +78,7 @@ def translated_products(products: DataFrame, cat_dim: DataFrame) -> DataFrame:
     Products whose Portuguese name has no category row are dropped. The category list is a
     small fixed lookup, deduplicated on its name and broadcast after a size check.
     """
-    names = broadcast_if_small(cat_dim.groupBy("product_category_name").agg(
+    names = (cat_dim.groupBy("product_category_name").agg(
         F.min("product_category_name_english").alias("product_category_name_english")))
     p = products.withColumn("product_category_name",
                             F.coalesce(F.col("product_category_name"), F.lit(UNKNOWN_CATEGORY[0])))

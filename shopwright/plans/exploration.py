@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import negate_above, outside_bounds, title_case
 from shopwright.functions.stats import exact_quantiles, fence_flags, value_counts
-from shopwright.operators.joins import broadcast_if_small, orphans
+from shopwright.operators.joins import orphans
 from shopwright.operators.repair import column_medians, order_gap_means
 from shopwright.plans.dimensions import (PRODUCT_MEASURES, UNKNOWN_CATEGORY, build_category_dim,
                                          build_geolocation_dim)
@@ -176,7 +176,7 @@ def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the dimension joins drop, per source table, with the table's total."""
-    geo_dim = broadcast_if_small(build_geolocation_dim(spark, folder).select("zip_code"))
+    geo_dim = build_geolocation_dim(spark, folder).select("zip_code")
 
     def by_zip(name: str, zip_col: str) -> DataFrame:
         t = read_raw(spark, folder, name)
@@ -184,14 +184,14 @@ def enrichment_drop_report(spark: SparkSession, folder: str) -> DataFrame:
         return known.agg(F.lit(name.removeprefix("shop_").rstrip("s")).alias("table_name"),
                          F.count_if(~F.col("k")).alias("dropped"), F.count(F.lit(1)).alias("total"))
 
-    cats = broadcast_if_small(build_category_dim(spark, folder).select("product_category_name").distinct()
+    cats = (build_category_dim(spark, folder).select("product_category_name").distinct()
                               .withColumn("_hit", F.lit(True)))
     products = read_raw(spark, folder, "shop_products").select(
         F.coalesce("product_category_name", F.lit(UNKNOWN_CATEGORY[0])).alias("product_category_name"))
     product = products.join(cats, "product_category_name", "left").agg(
         F.lit("product").alias("table_name"), F.count_if(F.col("_hit").isNull()).alias("dropped"),
         F.count(F.lit(1)).alias("total"))
-    codes = broadcast_if_small(read_raw(spark, folder, "shop_states").select(F.col("sigla")).distinct()
+    codes = (read_raw(spark, folder, "shop_states").select(F.col("sigla")).distinct()
                                .withColumn("_hit", F.lit(True)))
     distinct_geo = read_raw(spark, folder, "shop_geolocation").distinct()
     geolocation = distinct_geo.join(codes, distinct_geo["geolocation_state"] == codes["sigla"], "left").agg(
@@ -211,7 +211,7 @@ def geocode_flagged_places(spark: SparkSession, folder: str) -> DataFrame:
     geo = read_raw(spark, folder, "shop_geolocation", "position")
     states = read_raw(spark, folder, "shop_states")
     gaz = read_raw(spark, folder, "shop_gazetteer")
-    codes = broadcast_if_small(states.select(F.col("sigla").alias("_s"), F.col("nome").alias("_n")).dropDuplicates(["_s"]))
+    codes = states.select(F.col("sigla").alias("_s"), F.col("nome").alias("_n")).dropDuplicates(["_s"])
     first = (geo.join(codes, F.col("geolocation_state") == F.col("_s"))
              .groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code"))
              .agg(F.min(F.struct("position", "geolocation_lat", "geolocation_lng", "geolocation_city", "_n")).alias("r")))

@@ -23,7 +23,7 @@ from shopwright.operators.ranking import global_position
 from shopwright.operators.repair import repair_orders
 from shopwright.plans.dimensions import category_dim, customer_dim, geolocation_dim, product_dim, seller_dim
 from shopwright.plans.facts import closed_deal_fact, item_fact, parse_orders, payment_fact, review_fact
-from shopwright.session import materialize
+from shopwright.session import fresh_dir, materialize
 from shopwright.sources.files import csv_sink, dated_snapshot, stage_batch, table_exists
 from shopwright.sources.raw import RAW_TABLES, read_raw
 
@@ -247,8 +247,8 @@ def key_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_normalized_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Export the ten built tables (with inferred parents) as CSV under ``out``, or a fresh
-    folder under the session's work folder."""
-    from shopwright.session import fresh_dir
-    tables = add_inferred_parents(build_tables(read_sources(spark, folder)))
-    return export_normalized(spark, tables, out or fresh_dir(spark, "export"))
+    """Export the ten built tables as CSV under ``out``, or a fresh folder under the session's work
+    folder. Nothing is built if all of them are there."""
+    out = out or fresh_dir(spark, "export")
+    complete = all(table_exists(spark, _path(out, name), "csv") for name in LOAD_ORDER)
+    return export_normalized(spark, {} if complete else build_tables(read_sources(spark, folder)), out)

@@ -16,7 +16,7 @@ from shopwright.operators.keys import infer_members, insert_new
 from shopwright.operators.profile import distinct_with_null
 from shopwright.operators.ranking import global_position, selected_quantiles
 from shopwright.operators.repair import repair_coordinates, repair_orders
-from shopwright.operators.sketches import heavy_hitters
+from shopwright.plans.analytics import frequent_values
 from shopwright.plans.facts import closed_deal_fact
 
 T0 = dt.datetime(2021, 1, 1, 0, 0, 0)
@@ -118,7 +118,7 @@ def test_drop_orphans_keeps_null_keys(spark):
     assert sorted(r["review_id"] for r in drop_orphans(reviews, orders, "order_id").collect()) == ["r1", "r3"]
 
 
-def test_heavy_hitters_bounds(spark):
+def test_frequent_values_bounds(spark):
     rnd = random.Random(7)
     # Made-up skewed keys: one key holds a third of the rows, a few are frequent, the rest rare.
     keys = ["hot"] * 3000 + [f"warm{i}" for i in range(10) for _ in range(120)] + [f"k{rnd.randrange(5000)}" for _ in range(5000)]
@@ -128,12 +128,9 @@ def test_heavy_hitters_bounds(spark):
     for k in keys:
         exact[k] = exact.get(k, 0) + 1
     n = len(keys)
-    est = {r["p"]: r["estimate"] for r in heavy_hitters(df, "p", counters=50).collect()}
-    for k, c in exact.items():
-        if c > n / 51:
-            assert k in est
-    for k, e in est.items():
-        assert exact[k] <= e <= exact[k] + n / 51
+    found = {r["p"]: r["count"] for r in frequent_values(df, "p", share=0.01, tracked=1000).collect()}
+    assert {k for k, c in exact.items() if c > n / 100} <= set(found)
+    assert all(exact[k] <= c <= exact[k] + n / 200 for k, c in found.items())
 
 
 def test_global_position_matches_sorted_order(spark):
