@@ -1,8 +1,9 @@
 """Approximate nearest neighbours over balanced posting lists.
 
 Centroids come from a bounded sample, halved again and again at the median. A vector goes to the list
-of its nearest centroid, and also to those that are nearly as near. Queries find centroids in a
-neighbour graph held in memory and read each list whose centroid is not much farther than the nearest.
+of its nearest centroid, and also to those that are nearly as near. Queries read the lists with the
+nearest centroids. How many that takes depends on the data and its size, so it is measured: some queries
+are compared with every vector, and enough lists are read to hold the neighbours found so.
 Lists are spread over Spark's shuffle; long ones are dealt over several cells.
 """
 
@@ -22,10 +23,8 @@ SAMPLE = 20_000
 LIST, CELL = 400, 4000
 #: A vector is copied to up to COPIES lists within COPY_RATIO of its nearest centroid's distance.
 COPIES, COPY_RATIO = 2, 1.05
-#: Lists within READ_RATIO of the nearest centroid's distance are read.
-READ_RATIO = 1.2
-#: Neighbours of a centroid in the graph, and candidates that a search keeps.
-LINKS, WIDTH = 16, 64
+#: The share of true neighbours that the lists read must hold, measured on up to PROBES queries.
+RECALL, PROBES = 0.95, 200
 
 
 def balanced_centroids(vectors: np.ndarray, size: float) -> np.ndarray:
@@ -44,51 +43,32 @@ def balanced_centroids(vectors: np.ndarray, size: float) -> np.ndarray:
             ends = np.stack([part[~side].mean(axis=0), part[side].mean(axis=0)])
         order = np.argsort(part @ (ends[1] - ends[0]), kind="stable")
         parts += [part[order[: len(part) // 2]], part[order[len(part) // 2 :]]]
-    return np.stack(done)
+    means = np.stack(done)
+    scale = np.abs(means).max() or 1.0
+    return means[np.unique(np.round(means / scale, 9), axis=0, return_index=True)[1]]  # copies of one vector share a list
 
 
 @dataclass
-class CentroidGraph:
-    """Centroids, each linked to its nearest ones and to a few spread over all, and the cells of each list."""
+class PostingLists:
+    """The centroid of each list, its number of cells, and how many lists a query reads."""
 
     centroids: np.ndarray
-    links: np.ndarray
     cells: np.ndarray
+    read: int = 1
 
-    @classmethod
-    def build(cls, centroids: np.ndarray) -> CentroidGraph:
-        n, norm = len(centroids), (centroids**2).sum(axis=1)
-        near = [np.argsort(norm - 2 * c @ centroids.T, kind="stable")[: LINKS + 1] for c in centroids]
-        far = (np.arange(n)[:, None] + np.array([1, n // 3, n // 2])) % n
-        return cls(centroids, np.hstack([np.stack(near), far]), np.ones(n, dtype=np.int64))
-
-    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search for all vectors at once: centroids by distance, and the distances."""
-        n, rows = len(self.centroids), np.arange(len(vectors))[:, None]
-        norm = (self.centroids**2).sum(axis=1)
-        own = (vectors**2).sum(axis=1)[:, None]
-
-        def distance(at: np.ndarray) -> np.ndarray:
-            return np.maximum(own + norm[at] - 2 * np.einsum("brd,bd->br", self.centroids[at], vectors), 0)
-
-        width = min(WIDTH, n)
-        best = np.tile(np.unique(np.linspace(0, n - 1, width).astype(np.int64)), (len(vectors), 1))
-        value, seen, open_ = distance(best), np.zeros((len(vectors), n), dtype=bool), np.ones(best.shape, dtype=bool)
-        seen[rows, best] = True
-        while width < n and open_.any():
-            pick = np.argmin(np.where(open_, value, np.inf), axis=1)[:, None]
-            live = open_[rows, pick]
-            open_[rows, pick] = False
-            new = np.sort(self.links[best[rows, pick][:, 0]], axis=1)
-            fresh = ~seen[rows, new] & live
-            fresh[:, 1:] &= new[:, 1:] != new[:, :-1]
-            seen[rows, new] |= live
-            best, value = np.hstack([best, new]), np.hstack([value, np.where(fresh, distance(new), np.inf)])
-            open_ = np.hstack([open_, fresh])
-            keep = np.argpartition(value, width - 1, axis=1)[:, :width]
-            best, value, open_ = best[rows, keep], value[rows, keep], open_[rows, keep]
+    def nearest(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` lists with the nearest centroids, by distance, and the distances."""
+        value = (vectors**2).sum(axis=1)[:, None] + (self.centroids**2).sum(axis=1) - 2 * vectors @ self.centroids.T
+        best = np.argpartition(value, count - 1, axis=1)[:, :count] if count < len(self.centroids) else np.argsort(value, axis=1)
+        value = np.take_along_axis(value, best, axis=1)
         order = np.argsort(value, axis=1, kind="stable")
-        return best[rows, order], np.sqrt(value[rows, order])
+        return np.take_along_axis(best, order, axis=1), np.sqrt(np.maximum(np.take_along_axis(value, order, axis=1), 0))
+
+    def homes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists that hold each vector, as (row, list) pairs."""
+        lists, far = self.nearest(vectors, COPIES)
+        row, nth = np.nonzero(far <= far[:, :1] * COPY_RATIO)
+        return row, lists[row, nth]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -108,22 +88,70 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _fit(vectors: DataFrame, rows: int) -> CentroidGraph:
+def _closest(ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` smallest scores, in order; an id counts once and ties go to the smaller id."""
+    order = np.lexsort((ids, score))
+    return order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+
+
+def _fit(vectors: DataFrame, rows: int) -> PostingLists:
     """Fit centroids in one task on the sample, and estimate the length of each list from it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [b for b in batches if b.num_rows]
         sample = _matrix(pa.concat_arrays([b.column(1) for b in found]))
         share = len(sample) / rows
-        graph = CentroidGraph.build(balanced_centroids(sample, max(8, LIST * share)))
-        members = np.bincount(np.concatenate([graph.nearest(sample[i : i + 1000])[0][:, :COPIES].ravel() for i in range(0, len(sample), 1000)]), minlength=len(graph.centroids))
+        centroids = balanced_centroids(sample, max(8, LIST * share))
+        lists = PostingLists(centroids, np.ones(len(centroids), dtype=np.int64))
+        members = np.bincount(np.concatenate([lists.homes(sample[i : i + 1000])[1] for i in range(0, len(sample), 1000)]), minlength=len(centroids))
         cells = np.ceil(np.maximum(members / share, 1) / CELL).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array([c.tobytes() for c in graph.centroids], pa.binary())], ["cells", "centroid"])
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array([c.tobytes() for c in centroids], pa.binary())], ["cells", "centroid"])
 
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).mapInArrow(_packed, "id long, vector binary")
     found = sample.repartition(1).sortWithinPartitions("id", "vector").mapInArrow(run, "cells long, centroid binary").collect()
-    graph = CentroidGraph.build(np.stack([np.frombuffer(r["centroid"], dtype="<f8") for r in found]))
-    graph.cells = np.array([r["cells"] for r in found])
-    return graph
+    return PostingLists(np.stack([np.frombuffer(r["centroid"], dtype="<f8") for r in found]), np.array([r["cells"] for r in found]))
+
+
+def _lists_to_read(rows: DataFrame, lists: PostingLists, k: int) -> int:
+    """How many lists a query must read to find the share RECALL of its ``k`` true neighbours.
+
+    The queries with the smallest hashes are compared with all vectors. Each true neighbour is found
+    from the place, among the lists by distance from the query, of the first list that holds it.
+    """
+    probes = rows.where("query").orderBy(F.xxhash64("id"), "id").limit(PROBES).select("id", "vector").collect()
+    if not probes:
+        return 1
+    asked, x = np.array([r["id"] for r in probes]), np.array([r["vector"] for r in probes], dtype="<f8")
+    shared = rows.sparkSession.sparkContext.broadcast((lists, asked, x))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists, asked, x = shared.value
+        place = np.argsort(lists.nearest(x, len(lists.centroids))[0], axis=1)
+        best = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))] * len(x)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = batch.column(0).to_numpy()
+            members = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype("<f8").reshape(len(ids), -1)
+            scores = (x**2).sum(axis=1)[:, None] + (members**2).sum(axis=1) - 2 * x @ members.T
+            for i, score in enumerate(scores):
+                limit = best[i][1][-1] if len(best[i][0]) == k else np.inf
+                at = np.flatnonzero((score <= limit) & (ids != asked[i]))
+                at = at[_closest(ids[at], score[at], k)]
+                if len(at):
+                    row, home = lists.homes(members[at])
+                    first = np.full(len(at), len(lists.centroids))
+                    np.minimum.at(first, row, place[i, home])
+                    both = [np.concatenate(c) for c in zip(best[i], (ids[at], score[at], first), strict=True)]
+                    keep = _closest(both[0], both[1], k)
+                    best[i] = (both[0][keep], both[1][keep], both[2][keep])
+        probe = np.repeat(np.arange(len(x)), [len(b[0]) for b in best])
+        yield pa.RecordBatch.from_arrays([pa.array(probe), *[pa.array(np.concatenate(c)) for c in zip(*best, strict=True)]], ["probe", "id", "score", "place"])
+
+    found = rows.select("id", "vector").mapInArrow(compare, "probe long, id long, score double, place long")
+    found = found.groupBy("probe", "id").agg(F.min(F.struct("score", "place")).alias("best"))
+    rank = F.row_number().over(Window.partitionBy("probe").orderBy("best.score", "id"))
+    places = sorted(r["place"] for r in found.withColumn("rank", rank).where(F.col("rank") <= k).select("best.place").collect())
+    return places[int(np.ceil(RECALL * len(places))) - 1] + 1 if places else 1
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -140,24 +168,24 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id_col:
     if lengths is None:
         return table.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
     rows = rows.where(F.size("vector") == lengths["length"])
-    graph = table.sparkSession.sparkContext.broadcast(_fit(rows.select("id", "vector"), lengths["count"]))
+    fitted = _fit(rows.select("id", "vector"), lengths["count"])
+    fitted.read = _lists_to_read(rows, fitted, k)
+    shared = table.sparkSession.sparkContext.broadcast(fitted)
     single = table.schema[vector_col].dataType.elementType.simpleString() == "float"
     stored = "<f4" if single else "<f8"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        g = graph.value
+        lists = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 ids, asks = part.column(0).to_numpy(), part.column(2).to_numpy(zero_copy_only=False).astype(bool)
                 x = part.column(1).flatten().to_numpy(zero_copy_only=False).astype("<f8").reshape(len(ids), -1)
-                lists, far = g.nearest(x)
-                row, nth = np.nonzero(far[:, :COPIES] <= far[:, :1] * COPY_RATIO)
-                own = lists[row, nth]
-                cell = own << 32 | ids[row] % g.cells[own]
-                asked, nth = np.nonzero((far <= far[:, :1] * READ_RATIO) & asks[:, None])
-                read = lists[asked, nth]
-                times = g.cells[read]
+                row, own = lists.homes(x)
+                cell = own << 32 | ids[row] % lists.cells[own]
+                near = lists.nearest(x[asks], lists.read)[0]
+                asked, read = np.repeat(np.flatnonzero(asks), near.shape[1]), near.ravel()
+                times = lists.cells[read]
                 ask_cell = np.repeat(read << 32, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                 row, query = np.concatenate([row, np.repeat(asked, times)]), np.arange(len(row) + len(ask_cell)) >= len(row)
                 raw = [v.tobytes() for v in x.astype(stored)]
@@ -171,8 +199,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id_col:
         for i, v in zip(ids[query], x[query], strict=True):
             other = known != i
             score, near = np.sqrt(((members[other] - v) ** 2).sum(axis=1)), known[other]
-            order = np.lexsort((near, score))
-            order = order[np.sort(np.unique(near[order], return_index=True)[1])[:k]]  # an id counts once
+            order = _closest(near, score, k)
             found.append((np.full(len(order), i), near[order], score[order]))
         return pa.table([np.concatenate(c) for c in zip(*found, strict=True)], ["query_id", "id", "score"])
 

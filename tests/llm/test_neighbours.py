@@ -1,6 +1,8 @@
 """Nearest neighbours against brute force."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shopwright.llm.neighbours import nearest_neighbours
@@ -29,6 +31,19 @@ def test_recall(spark, data_root):
     assert recall(spark, spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")) >= 0.9
 
 
+def test_recall_with_hundreds_of_lists(spark, scratch):
+    x = np.random.default_rng(7).normal(size=(200_000, 64))
+    x = (x / np.linalg.norm(x, axis=1)[:, None]).astype("f4")
+    vectors = pa.ListArray.from_arrays(np.arange(0, x.size + 1, 64, dtype="i4"), x.ravel())
+    pq.write_table(pa.table({"vec_id": np.arange(len(x)), "embedding": vectors}), f"{scratch}/vectors.parquet", row_group_size=25_000)
+    got = {}
+    for r in nearest_neighbours(spark.read.parquet(f"{scratch}/vectors.parquet"), F.col("vec_id") % 500 == 0).collect():
+        got.setdefault(r["query_id"], set()).add(r["id"])
+    assert len(got) == 400
+    want = {q: set(np.argsort(-(x @ x[q]), kind="stable")[1:11].tolist()) for q in got}
+    assert np.mean([len(got[q] & want[q]) / 10 for q in got]) >= 0.9
+
+
 def test_odd_rows(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [None, 1.0]), (None, [1.0, 0.0]), (7, [1.0]), (2, [1.0, 1.0])]
