@@ -1,9 +1,9 @@
 """A drop folder of delta batches, routed by name to the warehouse merges.
 
-Batches arrive as Parquet files or folders named after a warehouse table (``customer``,
-``data_order``, ``data_review``), with or without ``.parquet``. One file stream per table watches
-the folder for exactly these names, so others are never read. Each file is one micro-batch with
-its own archive folder, which only a rerun of that batch replaces. Each micro-batch is merged
+Batches arrive as comma-separated files with a header: ``customer.csv``, ``data_order.csv`` and
+``data_review.csv``. A large batch can be a folder of that name, holding part files. One file stream
+per table watches the folder for exactly its name, so others are never read. All new files of a
+name are one micro-batch with its own archive folder, which only a rerun of that batch replaces. Each micro-batch is merged
 insert-only, so the checkpoint (files already processed) and the tables themselves make
 restarts and replays add nothing. The three streams run in turn: customers, then orders
 (which may add key-only customers), then reviews (screened against the loaded orders).
@@ -21,14 +21,18 @@ ROUTED_TABLES = ("customer", "data_order", "data_review")
 
 
 def _route(spark: SparkSession, drop: str, table: str, schema) -> DataFrame:
-    named = f"{drop.rstrip('/')}/{table}{{,.parquet}}"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(named)
-            .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
+    named = f"{drop.rstrip('/')}/{table}{{.csv}}"  # a pattern, since a plain path must exist at the start
+    return (spark.readStream.schema(schema).option("header", True).option("enforceSchema", False).option("escape", '"')
+            .option("multiLine", True).csv(named).select("*", F.col("_metadata.file_path").alias("_file")))
 
 
 def _in_file_order(batch: DataFrame) -> DataFrame:
-    """Number a micro-batch's rows 0, 1, ... by (file, row) as ``position``."""
-    ordered = global_position(batch, [F.col("_file").asc(), F.col("_row").asc()], "_k")
+    """Number a micro-batch's rows 0, 1, ... by file and line as ``position``.
+
+    Files with line breaks in fields are never split, so ids that grow within a task follow the lines.
+    """
+    numbered = batch.withColumn("_row", F.monotonically_increasing_id())
+    ordered = global_position(numbered, [F.col("_file").asc(), F.col("_row").asc()], "_k")
     return ordered.withColumn("position", F.col("_k") - 1).drop("_k", "_file", "_row")
 
 
@@ -39,10 +43,10 @@ def process_drop_folder(spark: SparkSession, drop: str, root: str, archive: str,
     ``schemas`` maps each routed table to the raw schema of its batches.
     """
     def customers(batch: DataFrame, batch_id: int) -> None:
-        merge_customers(spark, root, batch.drop("_file", "_row"), geo_dim, run_date, f"{archive}/batch={batch_id}")
+        merge_customers(spark, root, batch.drop("_file"), geo_dim, run_date, f"{archive}/batch={batch_id}")
 
     def orders(batch: DataFrame, batch_id: int) -> None:
-        merge_orders(spark, root, batch.drop("_file", "_row"), run_date, f"{archive}/batch={batch_id}")
+        merge_orders(spark, root, batch.drop("_file"), run_date, f"{archive}/batch={batch_id}")
 
     def reviews(batch: DataFrame, batch_id: int) -> None:
         known = spark.read.parquet(f"{root.rstrip('/')}/data_order").select("order_id")

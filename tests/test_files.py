@@ -1,7 +1,11 @@
 """CSV export and scan, and routing of the drop folder."""
 
+import os
+
+from pyspark.sql import functions as F
+
 from shopwright.sources.files import csv_scan, csv_sink
-from shopwright.streaming.delta_folder import _route
+from shopwright.streaming.delta_folder import _in_file_order, _route
 
 
 def test_csv_round_trip(spark, scratch):
@@ -11,14 +15,32 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in found.collect()) == rows
 
 
-def test_only_exact_names_are_routed(spark, scratch):
-    for name, k in (("customer", 1), ("customer.parquet", 2), ("customer_feedback", 3), ("customers", 4)):
-        spark.createDataFrame([(k,)], "k int").coalesce(1).write.parquet(f"{scratch}/drop/{name}")
-    sizes = []
+def _batches(spark, scratch, table, schema, numbered=False):
+    """The batches that a drop folder's stream of one table yields, as lists of rows."""
+    found = []
 
     def keep(batch, _):
-        sizes.append(sorted(r["k"] for r in batch.collect()))
+        rows = _in_file_order(batch).orderBy("position") if numbered else batch.drop("_file")
+        found.append([tuple(r) for r in rows.collect()])
 
-    stream = _route(spark, f"{scratch}/drop", "customer", "k int").writeStream.foreachBatch(keep)
+    stream = _route(spark, f"{scratch}/drop", table, schema).writeStream.foreachBatch(keep)
     stream.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination()
-    assert sorted(sizes) == [[1], [2]]
+    return found
+
+
+def test_only_exact_names_are_routed(spark, scratch):
+    os.mkdir(f"{scratch}/drop")
+    for k, name in enumerate(("customer.csv", "customer_feedback.csv", "customers.csv", "customer", "customer.csv.bak")):
+        with open(f"{scratch}/drop/{name}", "w") as f:
+            f.write(f"k\n{k}\n")
+    assert _batches(spark, scratch, "customer", "k int") == [[(0,)]]
+    assert _batches(spark, scratch, "customer", "k int") == []
+
+
+def test_folder_of_part_files_is_one_batch_in_file_order(spark, scratch):
+    # Made-up review texts with quotes, commas and line breaks.
+    rows = [(f"r{i}", None if i % 3 else f'line {i},\n"next"') for i in range(40)]
+    csv_sink(spark.createDataFrame(rows, "id string, note string").repartitionByRange(4, F.substring("id", 2, 9).cast("int"))
+             .sortWithinPartitions(F.substring("id", 2, 9).cast("int")), f"{scratch}/drop/data_review.csv")
+    assert _batches(spark, scratch, "data_review", "id string, note string", numbered=True) == [
+        [(*row, i) for i, row in enumerate(rows)]]
