@@ -13,6 +13,7 @@ from shopwright.functions.columns import title_case
 from shopwright.operators.joins import enrich_by_zip
 from shopwright.operators.repair import impute_median, repair_coordinates
 from shopwright.session import materialize
+from shopwright.sources.files import write_once
 from shopwright.sources.raw import read_raw
 
 # The unknown-category member: Portuguese name and English name, as the warehouse expects them.
@@ -94,9 +95,12 @@ def product_dim(products: DataFrame, cat_dim: DataFrame) -> DataFrame:
 
 # Jobs over a folder of raw sources.
 
-def build_category_dim(spark: SparkSession, folder: str) -> DataFrame:
-    """Category dimension from the raw category list."""
-    return category_dim(read_raw(spark, folder, "shop_categories", "position"))
+def build_category_dim(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Category dimension from the raw category list; written once to the warehouse at ``root``, if given."""
+    cats = category_dim(read_raw(spark, folder, "shop_categories", "position"))
+    if root:
+        write_once(cats, f"{root.rstrip('/')}/category_product")
+    return cats
 
 
 def build_geolocation_dim(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import parse_ts, percent_of
+from shopwright.operators.keys import infer_members
 from shopwright.operators.repair import ORDER_TIMESTAMPS, repair_orders
 from shopwright.sources.raw import read_raw
 
@@ -63,16 +64,28 @@ def item_fact(items: DataFrame) -> DataFrame:
                         percent_of("freight_value", "price").alias("percentagePF"))
 
 
-# Jobs over a folder of raw sources.
+def add_missing_parents(facts: DataFrame, root: str, table: str, key: str) -> None:
+    """Append a key-only row to dimension ``table`` of the warehouse at ``root`` for each key it lacks."""
+    path = f"{root.rstrip('/')}/{table}"
+    infer_members(facts.sparkSession.read.parquet(path), facts, key).write.mode("append").parquet(path)
 
-def build_closed_deal_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed-deal table."""
-    return closed_deal_fact(read_raw(spark, folder, "shop_closed_deals", "position"))
 
+# Jobs over a folder of raw sources. With a warehouse at ``root``, they also complete its dimensions.
 
-def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Order table with repaired milestones."""
-    return order_fact(read_raw(spark, folder, "shop_orders"))
+def build_closed_deal_fact(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Closed-deal table; sellers unknown to the warehouse get key-only rows there."""
+    deals = closed_deal_fact(read_raw(spark, folder, "shop_closed_deals", "position"))
+    if root:
+        add_missing_parents(deals, root, "seller", "seller_id")
+    return deals
+
+
+def build_order_fact(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Order table with repaired milestones; customers unknown to the warehouse get key-only rows there."""
+    raw = read_raw(spark, folder, "shop_orders")
+    if root:
+        add_missing_parents(raw, root, "customer", "customer_id")
+    return order_fact(raw)
 
 
 def build_review_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +98,10 @@ def build_payment_fact(spark: SparkSession, folder: str) -> DataFrame:
     return payment_fact(read_raw(spark, folder, "shop_payments", "position"))
 
 
-def build_item_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Order-item table."""
-    return item_fact(read_raw(spark, folder, "shop_order_items", "position"))
+def build_item_fact(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Order-item table; products and sellers unknown to the warehouse get key-only rows there."""
+    items = item_fact(read_raw(spark, folder, "shop_order_items", "position"))
+    if root:
+        add_missing_parents(items, root, "product", "product_id")
+        add_missing_parents(items, root, "seller", "seller_id")
+    return items

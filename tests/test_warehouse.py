@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import drop_orphans
+from shopwright.plans.dimensions import build_category_dim
+from shopwright.plans.facts import build_closed_deal_fact, build_item_fact, build_order_fact
 from shopwright.plans.warehouse import (LOAD_ORDER, KeyViolation, initial_load, merge_customers, merge_reviews,
                                         read_sources)
 from shopwright.sources.files import table_exists
@@ -89,3 +91,24 @@ def test_review_merge_numbers_new_pairs_after_the_maximum(spark, scratch):
         out = merge_reviews(spark, scratch, batch, orders, "2024-01-15", f"{scratch}/archive")
     got = sorted((r["review_id"], r["source_review_id"], r["order_id"], r["review_score"]) for r in out.collect())
     assert got == [(0, "r0", "o1", 5), (1, "r1", "o2", 4), (2, "r3", None, 2), (3, "r4", "o1", 3)]
+
+
+@pytest.mark.parametrize("build, parents", [(build_order_fact, ["customer"]), (build_closed_deal_fact, ["seller"]),
+                                            (build_item_fact, ["product", "seller"])])
+def test_fact_builds_add_missing_parents_once(spark, sf0001, scratch, build, parents):
+    keys = {p: {r[0] for r in build(spark, sf0001).select(f"{p}_id").distinct().collect()} - {None} for p in parents}
+    for p in parents:
+        spark.createDataFrame([(min(keys[p]), "known")], f"{p}_id string, note string").write.parquet(f"{scratch}/{p}")
+    for _ in range(2):
+        build(spark, sf0001, scratch)
+        for p in parents:
+            want = sorted((k, "known" if k == min(keys[p]) else None) for k in keys[p])
+            assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/{p}").collect()) == want
+
+
+def test_category_table_is_written_once(spark, sf0001, scratch):
+    first = build_category_dim(spark, sf0001, scratch)
+    files = spark.read.parquet(f"{scratch}/category_product").inputFiles()
+    build_category_dim(spark, sf0001, scratch)
+    written = spark.read.parquet(f"{scratch}/category_product")
+    assert written.inputFiles() == files and written.count() == first.count()
