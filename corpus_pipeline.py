@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 2048 tokens."""
-    return pack(docs).withColumnRenamed("id", "doc_id")
+    """Place the tokens of all documents in sequences of 2048 tokens; each piece holds its tokens."""
+    return pack(docs, keep_ids=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

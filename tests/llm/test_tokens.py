@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import pack_sequences
 from shopwright.llm.packing import pack
 from shopwright.llm.token_counts import count_tokens
 
@@ -50,3 +51,10 @@ def test_packed_ids_read_back(spark):
         ends = np.cumsum([0, *(n for _, n in sorted(places))])
         assert [at for at, _ in sorted(places)] == ends[:-1].tolist() and ends[-1] <= capacity
     assert len(sequences) <= -(-sum(map(len, docs.values())) // capacity) + 1
+
+
+def test_packed_sequences_hold_their_tokens(spark):
+    docs = spark.createDataFrame([(1, "a few words"), (2, "and some more of them")], "doc_id long, text string")
+    found = pack_sequences(spark, docs, "").collect()
+    assert {r["doc_id"] for r in found} == {1, 2}
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in found)
