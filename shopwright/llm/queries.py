@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopwright.llm.decontamination import contained_items
 from shopwright.llm.domain_scores import cross_entropy_difference
+from shopwright.llm.importance import importance_sample
 from shopwright.llm.line_runs import drop_repeated_runs
 from shopwright.llm.near_duplicates import near_duplicates
 from shopwright.llm.neighbours import nearest_neighbours
@@ -14,6 +15,7 @@ from shopwright.llm.packing import pack
 from shopwright.llm.private_data import PATTERNS, private_spans, span_list
 from shopwright.llm.token_counts import count_tokens
 from shopwright.llm.toxicity import held_out, toxicity_scores
+from shopwright.llm.warc import archive_pages, read_records
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +72,15 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(good, "doc_id", "left")
     return cross_entropy_difference(docs, F.col("good")).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, equal ones once, and read each record back: its size, digest, type and what it refers to."""
+    index = archive_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+    return read_records(index, payloads=False).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document towards the benchmark texts, and the twentieth of the longer ones drawn by it."""
+    found = importance_sample(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
