@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +20,25 @@ def insert_new(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return target.unionByName(new_keys(batch, target, key).select(*target.columns))
 
 
+def is_key_only(df: DataFrame, key: str) -> Column:
+    """Whether a row holds nothing but its key, as ``infer_members`` adds them."""
+    return reduce(and_, [F.col(c).isNull() for c in df.columns if c != key], F.col(key).isNotNull())
+
+
+def complete_members(dim: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Fill the key-only rows of a dimension from ``batch`` and add its new members; complete rows stay.
+
+    Of different batch rows with one key the smallest is taken; those without a key are left out.
+    """
+    values = [c for c in dim.columns if c != key]
+    fresh = (batch.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+             .agg(F.min(F.struct(*values)).alias("_new")))
+    both = dim.withColumn("_open", is_key_only(dim, key)).join(fresh, F.col(key) == F.col("_key"), "full")
+    taken = F.col("_key").isNotNull() & F.coalesce("_open", F.lit(True))
+    return both.select(*[(F.coalesce(key, "_key") if c == key else F.when(taken, F.col("_new")[c]).otherwise(F.col(c))).alias(c)
+                         for c in dim.columns])
+
+
 def infer_members(dim: DataFrame, facts: DataFrame, fact_key: str, dim_key: str | None = None) -> DataFrame:
     """Key-only dimension rows for keys the facts reference but the dimension lacks.
 

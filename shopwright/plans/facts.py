@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopwright.functions.columns import parse_ts, percent_of
 from shopwright.operators.keys import infer_members
 from shopwright.operators.repair import ORDER_TIMESTAMPS, repair_orders
+from shopwright.sources.files import current_path
 from shopwright.sources.raw import read_raw
 
 DEAL_COLUMNS = ("mql_id", "seller_id", "won_date", "business_segment")
@@ -66,7 +67,7 @@ def item_fact(items: DataFrame) -> DataFrame:
 
 def add_missing_parents(facts: DataFrame, root: str, table: str, key: str) -> None:
     """Append a key-only row to dimension ``table`` of the warehouse at ``root`` for each key it lacks."""
-    path = f"{root.rstrip('/')}/{table}"
+    path = current_path(facts.sparkSession, f"{root.rstrip('/')}/{table}")
     infer_members(facts.sparkSession.read.parquet(path), facts, key).write.mode("append").parquet(path)
 
 

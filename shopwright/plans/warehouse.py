@@ -3,9 +3,9 @@
 Tables are Parquet folders under a warehouse root. Parquet tables cannot enforce keys, so
 the load checks them itself: every primary key must be non-null and unique, and every
 non-null foreign key must have a parent. A load builds all ten tables, adds key-only parent
-rows, stages them as Parquet under the checkpoint directory (cutting lineage, so validation
-and writing never recompute them), validates, and only then writes them parents first. A log row is appended after each table and a completion
-marker is written last, so a stopped load resumes where it stopped and a finished load is
+rows, gives them their declared types (see ``tables``), stages them as Parquet under the checkpoint
+directory (cutting lineage, so validation and writing never recompute them), validates, and only then
+writes them parents first. A log row is appended after each table and a completion marker is written last, so a stopped load resumes where it stopped and a finished load is
 never repeated.
 """
 
@@ -17,37 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import drop_orphans
-from shopwright.operators.keys import (count_foreign_key_violations, count_primary_key_violations, infer_members,
-                                       new_keys)
+from shopwright.operators.keys import (complete_members, count_foreign_key_violations, count_primary_key_violations,
+                                       infer_members, is_key_only, new_keys)
 from shopwright.operators.ranking import global_position
 from shopwright.operators.repair import repair_orders
 from shopwright.plans.dimensions import category_dim, customer_dim, geolocation_dim, product_dim, seller_dim
 from shopwright.plans.facts import closed_deal_fact, item_fact, parse_orders, payment_fact, review_fact
+from shopwright.plans.tables import TABLES
 from shopwright.session import fresh_dir, materialize
-from shopwright.sources.files import csv_sink, dated_snapshot, stage_batch, table_exists
+from shopwright.sources.files import csv_sink, current_path, dated_snapshot, stage_batch, table_exists, write_version
 from shopwright.sources.raw import RAW_TABLES, read_raw
 
-# Warehouse tables in load order (parents before children) with their primary keys.
-LOAD_ORDER = ("category_product", "geolocation", "seller", "closed_deal", "customer", "data_order", "data_review",
-              "product", "payment", "item")
-PRIMARY_KEYS = {
-    "category_product": "product_category_name_english", "geolocation": "zip_code", "seller": "seller_id",
-    "closed_deal": "closed_id", "customer": "customer_id", "data_order": "order_id", "data_review": "review_id",
-    "product": "product_id", "payment": "payment_id", "item": "orderitem_id",
-}
-# Foreign keys as (child table, column, parent table); the parent column has the same name.
-FOREIGN_KEYS = (
-    ("product", "product_category_name_english", "category_product"),
-    ("closed_deal", "seller_id", "seller"),
-    ("customer", "zip_code", "geolocation"),
-    ("item", "seller_id", "seller"),
-    ("item", "order_id", "data_order"),
-    ("item", "product_id", "product"),
-    ("payment", "order_id", "data_order"),
-    ("data_review", "order_id", "data_order"),
-    ("seller", "zip_code", "geolocation"),
-    ("data_order", "customer_id", "customer"),
-)
+# Tables in load order, their primary keys, and their foreign keys as (child table, column, parent table).
+LOAD_ORDER = tuple(TABLES)
+PRIMARY_KEYS = {name: table.key for name, table in TABLES.items()}
+FOREIGN_KEYS = tuple((name, column, parent) for name, table in TABLES.items() for column, parent in table.parents.items())
 # Raw sources that are numbered by file position when read.
 POSITIONED = {"shop_categories", "shop_geolocation", "shop_closed_deals", "shop_reviews", "shop_payments",
               "shop_order_items"}
@@ -133,8 +117,8 @@ def initial_load(spark: SparkSession, sources: Mapping[str, DataFrame], root: st
     done = set()
     if table_exists(spark, _path(root, LOG_TABLE)):
         done = {r["table_name"] for r in spark.read.parquet(_path(root, LOG_TABLE)).select("table_name").collect()}
-    tables = add_inferred_parents({k: v for k, v in build_tables(sources).items()})
-    tables = {name: materialize(df, f"load-{name}") for name, df in tables.items()}
+    tables = add_inferred_parents(build_tables(sources))
+    tables = {name: materialize(stage_batch(df, TABLES[name].schema), f"load-{name}") for name, df in tables.items()}
     bad = key_report(tables).where(F.col("violations") > 0).collect()
     if bad:
         detail = ", ".join(f"{r['table_name']}.{r['column_name']} ({r['kind']}): {r['violations']}" for r in bad)
@@ -183,7 +167,7 @@ def merge_customers(spark: SparkSession, root: str, batch: DataFrame, geo_dim: D
 
     Returns the customer table after the merge. Replaying the batch inserts nothing.
     """
-    target_path = _path(root, "customer")
+    target_path = current_path(spark, _path(root, "customer"))
     target = spark.read.parquet(target_path)
     enriched = stage_batch(customer_dim(batch, geo_dim), target.schema)
     dated_snapshot(enriched, _path(archive, "customer"), run_date)
@@ -193,6 +177,22 @@ def merge_customers(spark: SparkSession, root: str, batch: DataFrame, geo_dim: D
     return spark.read.parquet(target_path)
 
 
+def complete_customers(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Fill the key-only customers that orders brought in from a later batch, and insert its new customers.
+
+    ``batch`` has the columns of the customer table, of which a whole new version is written. Returns it with
+    ``origin``: 'loaded' for rows that were complete before, 'completed', 'key_only' for those that still wait,
+    and 'inserted'. Complete rows never change, so a second run leaves every row as it is.
+    """
+    path = _path(root, "customer")
+    before = spark.read.parquet(current_path(spark, path))
+    after = spark.read.parquet(write_version(complete_members(before, stage_batch(batch, before.schema), "customer_id"), path))
+    was = before.select(F.col("customer_id").alias("_id"), is_key_only(before, "customer_id").alias("_open"))
+    origin = (F.when(F.col("_open").isNull(), "inserted").when(~F.col("_open"), "loaded")
+              .when(is_key_only(after, "customer_id"), "key_only").otherwise("completed"))
+    return after.join(was, F.col("customer_id") == F.col("_id"), "left").select(*after.columns, origin.alias("origin"))
+
+
 def merge_orders(spark: SparkSession, root: str, batch: DataFrame, run_date: str, archive: str) -> DataFrame:
     """Repair an order batch with its own stage means, archive it, add key-only customers for
     unknown customer ids of the inserted orders, and insert orders with unseen ids."""
@@ -203,7 +203,7 @@ def merge_orders(spark: SparkSession, root: str, batch: DataFrame, run_date: str
     staged = spark.read.parquet(_path(archive, "data_order")).where(F.col("load_date") == F.lit(run_date).cast("date"))
     fresh = new_keys(stage_batch(staged, target.schema), target, "order_id").dropDuplicates(["order_id"])
     fresh = materialize(fresh, "order-delta")
-    customers_path = _path(root, "customer")
+    customers_path = current_path(spark, _path(root, "customer"))
     customers = spark.read.parquet(customers_path)
     infer_members(customers, fresh, "customer_id").write.mode("append").parquet(customers_path)
     fresh.write.mode("append").parquet(target_path)

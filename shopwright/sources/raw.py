@@ -18,6 +18,8 @@ RAW_TABLES = (
     "shop_customers", "shop_products", "shop_orders", "shop_order_items", "shop_payments",
     "shop_reviews", "shop_closed_deals",
 )
+# Further tables of a source folder, which no warehouse table is built from.
+SIDE_TABLES = ("shop_item_events", "shop_seller_archives")
 
 
 def raw_path(folder: str, name: str) -> str:

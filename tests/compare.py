@@ -8,12 +8,12 @@ import math
 import duckdb
 import pandas as pd
 
-from shopwright.sources.raw import RAW_TABLES
+from shopwright.sources.raw import RAW_TABLES, SIDE_TABLES
 
 
 def duckdb_result(folder: str, sql: str, positions: bool = False) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, *SIDE_TABLES):
         if positions:
             con.execute(f"CREATE VIEW {name} AS SELECT * EXCLUDE (file_row_number), file_row_number AS position "
                         f"FROM read_parquet('{folder}/{name}.parquet', file_row_number = true)")
