@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.llm.tokens import PieceEncoder, text_slices
+from shopwright.llm.tokens import encoder, text_slices
 from shopwright.session import materialize
 
 #: Rank within a length and the length share one number when places are looked up.
@@ -107,11 +107,11 @@ def places(packed: list[tuple[tuple[int, ...], int]]) -> tuple[np.ndarray, ...]:
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:
     """(id, text) to the pieces of each text's ids, numbered within task and length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, task = PieceEncoder(tokenizer), np.zeros(capacity + 1, dtype=np.int64), TaskContext.get().partitionId()
+        tokens, seen, task = encoder(tokenizer), np.zeros(capacity + 1, dtype=np.int64), TaskContext.get().partitionId()
         for batch in batches:
             for part in text_slices(batch.column(1)):
                 size = part.stop - part.start
-                ids, counts = encoder.encode(batch.column(1).slice(part.start, size))
+                ids, counts = tokens.encode(batch.column(1).slice(part.start, size))
                 out, begin = [], 0
                 for doc, n in zip(batch.column(0).slice(part.start, size).to_pylist(), counts.tolist(), strict=True):
                     own = np.append(ids[begin : begin + n], np.uint32(end_id)).astype("<u4")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from typing import TYPE_CHECKING
@@ -101,6 +102,56 @@ class PieceEncoder:
         return [self.known[p] for p in pieces]
 
 
+#: How byte-level BPE parts texts into words before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, then others."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+    other = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+
+
+class ByteEncoder:
+    """Encodes texts by a byte-level BPE vocabulary whose ids follow the order of its merges.
+
+    Such a vocabulary is a plain ranking of byte strings, which tiktoken merges several times as fast as
+    tokenizers does, with the same ids.
+    """
+
+    def __init__(self, vocabulary: dict) -> None:
+        import tiktoken
+
+        special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+        byte = byte_alphabet()
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+    @staticmethod
+    def fits(vocabulary: dict) -> bool:
+        """Whether this tokenizer file is of that kind: default byte-level steps, and merges in the order of their ids."""
+        before, model = vocabulary["pre_tokenizer"] or {}, vocabulary["model"]
+        if vocabulary["normalizer"] or before.get("type") != "ByteLevel" or before["add_prefix_space"] or not before["use_regex"]:
+            return False
+        if model["type"] != "BPE" or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in vocabulary["added_tokens"]):
+            return False
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        return all(a < b for a, b in zip(merged, merged[1:]))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and their number for each text (null: none)."""
+        found = [self.encoding.encode_to_numpy(t or "", allowed_special="all") for t in texts.to_pylist()]
+        return np.concatenate([np.empty(0, np.uint32), *found]), np.fromiter(map(len, found), np.int64, len(found))
+
+
+def encoder(path: str) -> ByteEncoder | PieceEncoder:
+    """The faster encoder that suits the tokenizer in a .json file."""
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)
+    return ByteEncoder(vocabulary) if ByteEncoder.fits(vocabulary) else PieceEncoder(path)
+
+
 def text_slices(texts: pa.Array, limit: int = 3_000_000) -> list[slice]:
     """Consecutive slices of texts with about ``limit`` bytes each, or one text if it has more."""
     from shopwright.llm.shingles import slices
