@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.llm.graph import connected_components
-from shopwright.llm.shingles import mixed, shingle_hashes, slices, within
+from shopwright.llm.shingles import map_texts, mixed, shingle_hashes, slices, within
 from shopwright.session import materialize
 
 #: Bands of four 2-byte registers: two texts of similarity 0.8 share no band in 1 of 38,000 cases.
@@ -82,8 +82,7 @@ def registers(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """(id, text) to (id, size, print, registers, sample, deeper): set size, 16-byte content print, sketch and
-    sample of each set."""
+    """(id, text) to (id, size, print, registers): set size, 16-byte content print and sketch of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).to_pylist()
@@ -93,7 +92,6 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 sizes = np.array([len(x) for x in sets])
                 full = np.flatnonzero(sizes)
                 prints, rows = [None] * len(sets), [None] * len(sets)
-                sample, deeper = _samples(sets)
                 if len(full):
                     values, starts = np.concatenate(sets), np.cumsum(sizes[full]) - sizes[full]
                     both = np.stack([np.add.reduceat(mixed(values + np.uint64(k)), starts) for k in (1, 2)], axis=1)
@@ -101,11 +99,24 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                     for i, a, b in zip(full, both, sketch, strict=True):
                         prints[i], rows[i] = a.tobytes(), b.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(part.start, part.stop - part.start), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(rows, pa.binary()),
-                     pa.array(sample, pa.binary()), pa.array(deeper)],
-                    ["id", "size", "print", "registers", "sample", "deeper"])
+                    [ids.slice(part.start, part.stop - part.start), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(rows, pa.binary())],
+                    ["id", "size", "print", "registers"])
 
-    return docs.select("id", "text").mapInArrow(run, "id long, size long, print binary, registers binary, sample binary, deeper long")
+    return map_texts(docs.select("id", "text"), run, "id long, size long, print binary, registers binary")
+
+
+def samples(texts: DataFrame, words: int) -> DataFrame:
+    """(id, text) to (id, sample, deeper): the sample of each shingle set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = batch.column(0), batch.column(1).to_pylist()
+            for part in slices(np.array([len(t or "") for t in found]), 1_500_000):
+                values, counts = shingle_hashes(found[part], words)
+                sample, deeper = _samples([np.unique(x) for x in np.split(values, np.cumsum(counts)[:-1])])
+                yield pa.RecordBatch.from_arrays([ids.slice(part.start, part.stop - part.start), pa.array(sample, pa.binary()), pa.array(deeper)],
+                                                 ["id", "sample", "deeper"])
+
+    return map_texts(texts.select("id", "text"), run, "id long, sample binary, deeper long")
 
 
 def likeliest_similarity(more: np.ndarray, less: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -249,7 +260,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
             yield x.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
     one, two = texts.toDF("a", "ta"), texts.toDF("b", "tb")
-    return pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long")
+    both = pairs.select("a", "b").join(one, "a").join(two, "b").select("a", "b", "ta", "tb")
+    return map_texts(both, run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -268,13 +280,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     drawn = materialize(sketches(rows, words), "sketches")
     sets = materialize(drawn.where("size > 0 and id is not null").groupBy("print").agg(
-        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "registers", "sample", "deeper")]), "sets")
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "registers")]), "sets")
     bands = [F.xxhash64(F.lit(i), F.substring("registers", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)]
     buckets = sets.select("id", F.explode(F.array(*bands)).alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(buckets.join(shared, "bucket"), "buckets")
     weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
     texts = materialize(rows.join(weight.select("id"), "id", "left_semi").dropDuplicates(["id"]), "texts")
+    sampled = materialize(sets.select("id", "size", "registers").join(samples(texts, words), "id"), "samples")
 
     hubs = members.join(weight, "id").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("id"))).alias("top"))
     pairs = members.join(hubs.select("bucket", (-F.col("top.col2")).alias("hub")), "bucket").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
@@ -282,7 +295,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(materialize(_confirmed(best, texts, words, percent), "confirmed"))
     best_only = True
     while True:
-        more = materialize(_confirmed(_cross_pairs(members, roots, sets, percent, best_only), texts, words, percent), "confirmed")
+        more = materialize(_confirmed(_cross_pairs(members, roots, sampled, percent, best_only), texts, words, percent), "confirmed")
         found_some = not more.isEmpty()
         if found_some:
             roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
