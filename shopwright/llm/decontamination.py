@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.llm.shingles import mixed, shingle_hashes, slices, within
+from shopwright.llm.shingles import map_texts, mixed, shingle_hashes, slices, within
 from shopwright.session import materialize
 
 #: Minima for each window. An item with four fifths of its shingles in a window four times its size
@@ -125,7 +125,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch["doc"], batch["item"], pa.array(found, pa.float64())], ["doc", "item", "containment"])
 
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col))
-    hits = rows.mapInArrow(run, "doc long, key long, seen binary")
+    hits = map_texts(rows, run, "doc long, key long, seen binary")
     pairs = hits.join(sketched.select("key", "item", "shingles"), "key").select("doc", "item", "seen", "shingles")
     shares = pairs.mapInArrow(share, "doc long, item long, containment double")
     return shares.where(F.col("containment") >= containment).groupBy("doc", "item").agg(F.max("containment").alias("containment"))

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwright.llm.shingles import map_texts
 from shopwright.llm.tokens import encoder, text_slices
 from shopwright.session import materialize
 
@@ -130,7 +131,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids
                         [pa.array(c, t) for c, t in zip(cols, types, strict=True)] + [pa.array([task] * len(out), pa.int32())],
                         ["id", "piece", "start", "length", "ids_crc32", "place", "ids", "task"])
 
-    return docs.mapInArrow(run, "id long, piece int, start long, length long, ids_crc32 long, place long, ids binary, task int")
+    return map_texts(docs, run, "id long, piece int, start long, length long, ids_crc32 long, place long, ids binary, task int")
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048, end_id: int = 0, keep_ids: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shopwright.llm.shingles import MIX, letters_only, mixed, slices, word_hashes
+from shopwright.llm.shingles import MIX, letters_only, map_texts, mixed, slices, word_hashes
 
 #: Coordinates of the hashed feature space; the last one is the bias.
 DIMENSIONS = 2**21
@@ -73,7 +73,7 @@ def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str) -> tu
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(w)], ["at", "weight"])
 
     rows = labelled.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(label_col).cast("int"), F.coalesce(text_col, F.lit("")))
-    model = rows.repartition(1).mapInArrow(run, "at long, weight double").toPandas()
+    model = map_texts(rows.repartition(1), run, "at long, weight double").toPandas()
     return model["at"].to_numpy(), model["weight"].to_numpy()
 
 
@@ -81,6 +81,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_col: str,
     """Add the model's probability for each whole text; null and empty texts get that of the bias."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
     names = [*keep, score_col]
+    columns = list(dict.fromkeys([text_col, *keep]))  # the text goes once, also where it is kept
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(DIMENSIONS)
@@ -95,10 +96,10 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_col: str,
                 _, once = np.unique(owner * DIMENSIONS + values, return_index=True)  # a feature counts once a text
                 total = np.bincount(owner[once], table[values[once]], len(counts)) + table[-1]
                 out.append(1 / (1 + np.exp(-np.clip(total, -35, 35))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate(out) if out else [], pa.float64())], names)
+            yield pa.RecordBatch.from_arrays([*(batch.column(columns.index(c)) for c in keep), pa.array(np.concatenate(out) if out else [], pa.float64())], names)
 
     kinds = StructType([*(docs.schema[c] for c in keep), StructField(score_col, DoubleType())])
-    return docs.select(F.col(text_col).alias("_text"), *keep).mapInArrow(run, kinds)
+    return map_texts(docs.select(*columns), run, kinds)
 
 
 def held_out(id_col: str) -> Column:
