@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from shopwright.llm.neighbours import nearest_neighbours
+from shopwright.llm.neighbours import PostingLists, balanced_centroids, nearest_neighbours
 
 
 def brute_force(rows, queries, k=10):
@@ -50,3 +50,19 @@ def test_odd_rows(spark):
     found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert nearest_neighbours(spark.createDataFrame(rows[3:7], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
+
+
+def test_graph_search_and_distance_ratio():
+    pick = np.random.default_rng(1)
+    x = (pick.normal(size=(50, 1, 16)) * 4 + pick.normal(size=(50, 200, 16))).reshape(-1, 16)  # clusters
+    lists = PostingLists.build(balanced_centroids(x, 20))
+    probes = x[::100]
+    far = np.sqrt(((probes[:, None] - lists.centroids) ** 2).sum(axis=2))
+    found, value = lists.nearest(probes, 12)
+    assert np.allclose(np.take_along_axis(far, found, axis=1), value)
+    assert np.mean(found[:, 0] == far.argmin(axis=1)) >= 0.95
+    lists.scale, lists.ratio = 1.0, 1.3
+    want = far + 1 <= (far.min(axis=1)[:, None] + 1) * 1.3
+    got = np.zeros_like(want)
+    got[lists.to_read(probes)] = True
+    assert (got & want).sum() >= 0.95 * want.sum() and got.sum(axis=1).max() > got.sum(axis=1).min()
