@@ -44,9 +44,10 @@ class Layout:
 
     def turns(self, record: dict[str, Any]) -> list[tuple[str, str]]:
         if self.fields:
-            return [(role, _text(record[name])) for role, name in self.fields]
+            return [(role, _text(record.get(name))) for role, name in self.fields]
         names = dict(self.roles)
-        return [(names.get(_text(t[self.role]), _text(t[self.role])), _text(t[self.text])) for t in record[self.each]]
+        roles = [_text(t.get(self.role)) for t in record[self.each]]  # a turn may lack a field that others have
+        return [(names.get(role, role), _text(t.get(self.text))) for role, t in zip(roles, record[self.each], strict=True)]
 
 
 LAYOUTS = (

@@ -31,3 +31,9 @@ def test_layouts_give_the_same_turns(spark):
     assert [found[i]["formatted"] for i in range(5, 10)] == ["", None, None, None, None]
     assert found[6]["layout"] and found[7]["layout"] is None
     assert {r["id"]: (r["n_turns"], r["loss_chars"]) for r in chat_digests(chats).collect()} == {**dict.fromkeys(range(5), (2, 2)), 5: (0, 0)}
+
+
+def test_a_turn_may_lack_a_field(spark):
+    record = json.dumps({"messages": [{"role": "user", "content": "hi"}, {"role": "assistant"}, {"content": "x"}]})
+    chats = format_chats(spark.createDataFrame([(1, record)], "id long, record string"), "id", "record")
+    assert read_turns(chats.first()["formatted"]) == [("user", "hi"), ("assistant", ""), ("", "x")]
