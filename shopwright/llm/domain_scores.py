@@ -7,7 +7,8 @@ smoothing, a text's loss is a sum over its bigrams and their first words, each l
 
 Counts stay in a table that grows with the corpus. Only bigrams and words that make up at least one in
 ``HEAD`` of all counts, so at most ``HEAD`` of them, are sent to every task. That covers frequent words
-before any shuffle; what is left to join has no hot key.
+before any shuffle; what is left to join has no hot key. Keys of one text only can't change a score, and
+a filter of fixed size keeps most of them from being shuffled to it.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shopwright.llm.shingles import MIX, letters_only, map_texts, mixed, slices, word_hashes
+from shopwright.llm.shingles import MIX, bit_filter, letters_only, map_texts, may_hold, mixed, slices, word_hashes
 from shopwright.session import materialize
 
 HEAD = 50_000
+#: Bits of the filter of keys that several texts share: 2 ** 27 bits are 16 MB.
+FILTER_BITS = 27
 #: Added to each bigram's count.
 SMOOTHING = 0.01
+#: Lists into which the keys of each part are dealt; tasks that add up counts can't be more.
+SLOTS = 4096
 START = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,13 +55,21 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each part's keys: in all of its texts, in its target texts, and the number of texts."""
+    """Counts of each part's keys: in all of its texts, in its target texts, and the number of texts.
+
+    Keys go out in lists, one for each ``SLOTS``-th of all keys, which takes half the room of a row for each.
+    """
     for part in _parts(batches):
         docs, keys, n, _ = entries(part.column(1).to_pylist())
         target = part.column(2).to_numpy(zero_copy_only=False).astype(bool)[docs]
         distinct, at = np.unique(keys, return_inverse=True)
-        sums = [np.bincount(at, w, len(distinct)).astype(np.int64) for w in (n, n * target, np.ones(len(n)))]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (distinct, *sums)], ["key", "n", "t", "docs"])
+        sums = [np.bincount(at, w, len(distinct)).astype(np.int32) for w in (n, n * target, np.ones(len(n)))]
+        slot = (distinct >> 1) % SLOTS
+        order = np.argsort(slot, kind="stable")
+        used, begin = np.unique(slot[order], return_index=True)
+        ends = pa.array(np.append(begin, len(order)), pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in (distinct, *sums))],
+                                         ["slot", "key", "n", "t", "docs"])
 
 
 def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -68,16 +81,19 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(is_target, F.lit(False)).alias("target"))
     seen, is_word = Observation(), F.col("key").bitwiseAND(1) == 0
-    counts = map_texts(rows, _count, "key long, n long, t long, docs long").groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "t", "docs")])
+    lists = map_texts(rows, _count, "slot long, key array<long>, n array<int>, t array<int>, docs array<int>").repartition("slot")
+    counts = lists.select("slot", F.inline(F.arrays_zip("key", "n", "t", "docs"))).groupBy("slot", "key").agg(*[F.sum(c).alias(c) for c in ("n", "t", "docs")])
     counts = counts.observe(seen, F.sum(F.when(is_word, F.col("n"))).alias("n"), F.sum(F.when(is_word, F.col("t"))).alias("t"), F.count(F.when(is_word, 1)).alias("words"))
     # what stands in one text only is gone once that text's own words are taken out
-    counts = materialize(counts.where("docs > 1").drop("docs"), "ngrams")
+    counts = materialize(counts.where("docs > 1").drop("docs", "slot"), "ngrams")
     total = {name: value or 0 for name, value in seen.get.items()}
     scale = total["t"] / max(total["n"], 1)
     bound = 2 * total["n"] / HEAD
     head = counts.where(F.col("n") >= bound).orderBy("key").toPandas()
     sent = spark.sparkContext.broadcast(tuple(head[c].to_numpy() for c in ("key", "n", "t")))
 
+    shared = spark.sparkContext.broadcast(bit_filter(counts, "key", FILTER_BITS))
+
     def gain(odd, n, t, own, target, log):
         """What ``own`` occurrences add to the target's loss less the background's; for columns and arrays."""
         word = 1 - odd
@@ -93,11 +109,12 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
             at = np.minimum(np.searchsorted(key, keys), max(len(key) - 1, 0))
             hit = key[at] == keys if len(key) else np.zeros(len(keys), dtype=bool)
             found = gain(keys[hit] & 1, n[at[hit]], t[at[hit]], own[hit], target[owner[hit]], np.log)
-            base, rest = np.bincount(owner[hit], found, len(words)), owner[~hit]
+            base, other = np.bincount(owner[hit], found, len(words)), ~hit & may_hold(shared.value, keys)
+            rest = owner[other]
             column = lambda a, b, kind: pa.concat_arrays([pa.array(a, kind), pa.array(b, kind)])
             yield pa.RecordBatch.from_arrays([
-                part.column(0).take(pa.array(np.concatenate([np.arange(len(words)), rest]))), column(np.arange(len(words)), keys[~hit], pa.int64()),
-                column(words, own[~hit], pa.int64()), column(target, target[rest], pa.int64()), column(base, [None] * len(rest), pa.float64())],
+                part.column(0).take(pa.array(np.concatenate([np.arange(len(words)), rest]))), column(np.arange(len(words)), keys[other], pa.int64()),
+                column(words, own[other], pa.int64()), column(target, target[rest], pa.int64()), column(base, [None] * len(rest), pa.float64())],
                 ["id", "key", "own", "target", "base"])
 
     kind = docs.schema[id_col].dataType.simpleString()

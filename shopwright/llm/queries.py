@@ -70,7 +70,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How close each document is to those labelled as good: loss for each word, less that of all documents."""
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(good, "doc_id", "left")
+    few = good.count() <= 1_000_000  # some 20 MB of ids; beyond that the texts are shuffled to the labels
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(F.broadcast(good) if few else good, "doc_id", "left")
     return cross_entropy_difference(docs, F.col("good")).withColumnRenamed("id", "doc_id")
 
 

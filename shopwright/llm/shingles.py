@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -93,3 +94,19 @@ def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iter
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     return df.mapInArrow(function, schema)
+
+
+def bit_filter(df: DataFrame, key: str | Column, bits: int) -> np.ndarray:
+    """A table of 2 ** ``bits`` bits in which each key of ``df`` sets one; its size does not grow with the rows."""
+    spot = F.shiftrightunsigned(key, 64 - bits) + 1  # the bitmap functions count from 1
+    filled = df.groupBy(F.bitmap_bucket_number(spot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
+    table = np.zeros((2 ** (bits - 15), 4096), dtype=np.uint8)
+    for row in filled.toLocalIterator():
+        table[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return table
+
+
+def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key's bit is set: always for keys that the filter was made of, rarely for others."""
+    at = (keys.view(np.uint64) >> np.uint64(64 - 15 - (len(table) - 1).bit_length())).astype(np.int64)
+    return (table[at >> 15, (at & 32767) >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
