@@ -4,7 +4,8 @@ Items fall into size classes (up to 8, 16, 32, ... shingles). For each class a d
 overlapping windows of twice the class size, so each passage of an item's length lies in one window
 that is at most four times as large as the item. Containment then implies a Jaccard similarity of
 about a fifth or more, which a few dozen minima find at any document length. The shingles of the
-window are compared exactly with those of each candidate item.
+window are compared exactly with those of each candidate item, and what an item's windows hold
+counts together. An item of one shingle is looked up by that shingle.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.llm.shingles import map_texts, mixed, shingle_hashes, slices, within
+from shopwright.llm.shingles import bit_filter, map_texts, may_hold, mixed, shingle_hashes, slices, within
 from shopwright.session import materialize
 
 #: Minima for each window. An item with four fifths of its shingles in a window four times its size
@@ -56,9 +57,9 @@ def item_minima(items: DataFrame, words: int) -> DataFrame:
                 if len(own) and item is not None:
                     own = np.unique(own)
                     size = int(_class_of(np.array([len(own)]))[0])
-                    keys = _keys(_minima(own, np.array([0])), size)[0]
+                    keys = _keys(_minima(own, np.array([0])), size)[0] if len(own) > 1 else mixed(own)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([item] * MINIMA, pa.int64()), pa.array([size] * MINIMA, pa.int64()), pa.array(keys.view(np.int64)), pa.array([own.tobytes()] * MINIMA, pa.binary())],
+                        [pa.array([item] * len(keys), pa.int64()), pa.array([size] * len(keys), pa.int64()), pa.array(keys.view(np.int64)), pa.array([own.tobytes()] * len(keys), pa.binary())],
                         ["item", "size_class", "key", "shingles"])
 
     return items.mapInArrow(run, "item long, size_class long, key long, shingles binary")
@@ -68,20 +69,15 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                     item_col: str = "item_id", item_text_col: str = "text", words: int = 5, containment: float = 0.8) -> DataFrame:
     """Return (doc, item, containment) for each item of which a document holds enough.
 
-    Containment is the share of an item's distinct shingles of ``words`` words that stand together in
-    one window of the document, the best window counting. Items shorter than a shingle only match
+    Containment is the share of an item's distinct shingles of ``words`` words that stand anywhere
+    in the document, as far as windows with a likeness to the item hold them. Items shorter than a shingle only match
     documents that consist of just these words. Null and empty texts match nothing; rows without an
     id are left out; repeated rows give one result row.
     """
     spark = docs.sparkSession
     sketched = materialize(item_minima(items.select(F.col(item_col).cast("long"), F.col(item_text_col)), words), "items")
     classes = sorted(r[0] for r in sketched.select("size_class").distinct().collect())
-    spot = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1  # the bitmap functions count from 1
-    filled = sketched.groupBy(F.bitmap_bucket_number(spot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits")).collect()
-    table = np.zeros((2 ** (FILTER_BITS - 15), 4096), dtype=np.uint8)
-    for row in filled:
-        table[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    filter_ = spark.sparkContext.broadcast(table)
+    filter_ = spark.sparkContext.broadcast(bit_filter(sketched, "key", FILTER_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = filter_.value
@@ -93,6 +89,11 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                 counts = counts[counts > 0]
                 if not len(counts):
                     continue
+                alone = mixed(values)
+                single = np.flatnonzero(may_hold(bits, alone))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(own, counts)[single]), pa.array(alone[single].view(np.int64)), pa.array([v.tobytes() for v in values[single]], pa.binary())],
+                    ["doc", "key", "seen"])
                 blocks = -(-counts // SMALLEST)
                 doc = np.repeat(np.arange(len(counts)), blocks)
                 first = np.cumsum(counts) - counts
@@ -103,8 +104,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                         last = np.r_[doc[1:] != doc[:-1], True]
                         after = np.where(last, np.arange(len(doc)), np.arange(len(doc)) + 1)
                         keys = _keys(np.minimum(minima, minima[after]), size)
-                        at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                        window, which = np.nonzero(bits[at >> 15, (at & 32767) >> 3] >> (at & 7).astype(np.uint8) & 1)
+                        window, which = np.nonzero(may_hold(bits, keys))
                         if len(window):
                             begin = first[doc[window]] + within(blocks)[window] * size
                             end = np.minimum(begin + 2 * size, first[doc[window]] + counts[doc[window]])
@@ -116,16 +116,19 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                     minima = np.minimum.reduceat(minima, np.flatnonzero(pair), axis=0)
                     doc, blocks, size = doc[pair], -(-blocks // 2), size * 2
 
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            sizes, found = [], []
             for seen, own in zip(batch["seen"].to_pylist(), batch["shingles"].to_pylist(), strict=True):
                 item = np.frombuffer(own, dtype=np.uint64)
-                found.append(len(np.intersect1d(np.frombuffer(seen, dtype=np.uint64), item)) / len(item))
-            yield pa.RecordBatch.from_arrays([batch["doc"], batch["item"], pa.array(found, pa.float64())], ["doc", "item", "containment"])
+                sizes.append(len(item))
+                found.append(np.flatnonzero(np.isin(item, np.frombuffer(seen, dtype=np.uint64))))
+            yield pa.RecordBatch.from_arrays([batch["doc"], batch["item"], pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["doc", "item", "size", "held"])
 
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col))
     hits = map_texts(rows, run, "doc long, key long, seen binary")
     pairs = hits.join(sketched.select("key", "item", "shingles"), "key").select("doc", "item", "seen", "shingles")
-    shares = pairs.mapInArrow(share, "doc long, item long, containment double")
-    return shares.where(F.col("containment") >= containment).groupBy("doc", "item").agg(F.max("containment").alias("containment"))
+    held = pairs.mapInArrow(common, "doc long, item long, size long, held array<long>")
+    shingles = held.select("doc", "item", "size", F.explode("held").alias("shingle")).distinct()
+    shares = shingles.groupBy("doc", "item").agg((F.count("*") / F.first("size")).alias("containment"))
+    return shares.where(F.col("containment") >= containment)

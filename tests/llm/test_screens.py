@@ -21,6 +21,18 @@ def test_items_are_found_inside_long_documents(spark):
     assert sorted((r["doc"], r["item"], r["containment"]) for r in found.collect()) == [*((100 + k, k, 1.0) for k in range(len(items))), (302, 92, 1.0)]
 
 
+def test_scattered_and_one_shingle_items(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items, filler = {k: words(70 if k == 0 else 5) for k in range(60)}, words(9000)
+    split = filler[:500] + items[0][:35] + filler[500:4000] + items[0][35:] + filler[4000:]
+    docs = [(0, " ".join(split)), *((k, " ".join(filler[k * 50:k * 50 + 900] + items[k] + filler[:300])) for k in range(1, 60))]
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string"))
+    shares = {(r["doc"], r["item"]): r["containment"] for r in found.collect()}
+    assert shares == {(0, 0): 62 / 66, **{(k, k): 1.0 for k in range(1, 60)}}
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(9)
     rows = []
