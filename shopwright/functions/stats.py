@@ -1,10 +1,10 @@
 """Exact statistics that scale with Spark.
 
 Exact quantiles follow the linear interpolation rule (position q (n - 1) in sorted order).
-They are computed from a value histogram: rows are first counted per distinct value with a
-partial (map-side) aggregation, so a hot value collapses to one row per task before any
-shuffle, and ``percentile`` then works on (value, count) pairs. Its state grows with the
-number of distinct values, not with the row count.
+They are computed from value counts: rows are first counted per distinct value with a partial
+(map-side) aggregation, so a hot value collapses to one row per task before any shuffle. The
+counts are dealt into ranges of values, and running sums over the ranges tell which of them hold
+the wanted ranks. No task holds a whole column or group.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwright.session import materialize
+
 
 def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = (), name: str = "v") -> DataFrame:
     """Rows per distinct non-null value (and group): columns ``*by``, ``name``, ``n``."""
@@ -23,20 +25,49 @@ def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = (), nam
             .groupBy(*by, name).agg(F.count(F.lit(1)).alias("n")))
 
 
-def quantiles_from_counts(hist: DataFrame, qs: Sequence[float], by: Sequence[str] = (),
-                          value: str = "v", count: str = "n") -> DataFrame:
-    """Exact interpolated quantiles per group from a (value, count) histogram.
+def counts_by_range(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
+    """Store the value counts in ranges: columns ``*by``, v, n and ``range``, which numbers them in the order of (``*by``, v)."""
+    counts = value_counts(df, value, by)
+    return materialize(counts.repartitionByRange(*by, "v").withColumn("range", F.spark_partition_id()), "value-counts")
+
 
-    Returns ``*by`` plus one column ``q0, q1, ...`` per requested quantile and ``n``.
+def quantiles_from_ranges(counts: DataFrame, qs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Exact interpolated quantiles per group from the counts of ``counts_by_range``.
+
+    Returns ``*by`` plus one column ``q0, q1, ...`` per requested quantile and ``n``. Without groups
+    there is always one row, with nulls if there are no values; a null group is a group of its own.
     """
-    pct = F.percentile(F.col(value), [float(q) for q in qs], F.col(count))
-    out = hist.groupBy(*by).agg(pct.alias("_qs"), F.sum(count).alias("n"))
-    return out.select(*by, *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(qs))], "n")
+    part = F.struct("range", *by).alias("part")  # structs also match where a group is null
+    group = Window.partitionBy(*[F.col("part")[c] for c in by])
+    earlier = group.orderBy("part.range").rowsBetween(Window.unboundedPreceding, -1)
+    rows = counts.select(part, "v", "n")
+    sums = (rows.groupBy("part").agg(F.sum("n").alias("rows"))  # at most a row for each range and group
+            .select("part", "rows", F.sum("rows").over(group).alias("total"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before")))
+
+    def rank(q: float, step: int) -> Column:
+        return F.least(F.floor(F.lit(float(q)) * (F.col("total") - 1)) + step, F.col("total") - 1)
+
+    def holds(k: Column, size: str) -> Column:
+        return (k >= F.col("before")) & (k < F.col("before") + F.col(size))
+
+    wanted = F.lit(False)
+    for q in qs:
+        wanted = wanted | holds(rank(q, 0), "rows") | holds(rank(q, 1), "rows")
+    within = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.join(sums.where(wanted), "part").withColumn("before", F.col("before") + F.sum("n").over(within) - F.col("n"))
+    ends = [F.max(F.when(holds(rank(q, step), "n"), F.col("v"))).cast("double").alias(f"v{i}_{step}") for i, q in enumerate(qs) for step in (0, 1)]
+    picked = placed.select("*", *[F.col("part")[c].alias(c) for c in by]).groupBy(*by).agg(F.max("total").alias("n"), *ends)
+
+    def between(i: int, q: float) -> Column:
+        low, high, share = F.col(f"v{i}_0"), F.col(f"v{i}_1"), F.lit(float(q)) * (F.col("n") - 1)
+        return F.when(low == high, low).otherwise((F.floor(share) + 1 - share) * low + (share - F.floor(share)) * high)
+
+    return picked.select(*by, *[between(i, q).alias(f"q{i}") for i, q in enumerate(qs)], "n")
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, qs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact interpolated quantiles of ``value`` (nulls skipped), optionally per group."""
-    return quantiles_from_counts(value_counts(df, value, by), qs, by)
+    return quantiles_from_ranges(counts_by_range(df, value, by), qs, by)
 
 
 def box_stats(df: DataFrame, value: str, k: float = 1.5, by: Sequence[str] = ()) -> DataFrame:
@@ -44,10 +75,10 @@ def box_stats(df: DataFrame, value: str, k: float = 1.5, by: Sequence[str] = ())
 
     Columns: ``*by``, p25, p75, lower, upper, lower_whisker, upper_whisker, outliers, n.
     Whiskers are the extreme values inside the fences; outliers lie strictly outside.
-    One query: the histogram exchange is reused by both branches.
+    The value counts are stored once for the quartiles and the fences.
     """
-    hist = value_counts(df, value, by)
-    quart = quantiles_from_counts(hist, [0.25, 0.75], by).select(
+    hist = counts_by_range(df, value, by)
+    quart = quantiles_from_ranges(hist, [0.25, 0.75], by).select(
         *by, F.col("q0").alias("p25"), F.col("q1").alias("p75"), F.col("n").alias("_total"))
     fences = quart.select(*by, "p25", "p75", "_total",
                           (F.col("p25") - k * (F.col("p75") - F.col("p25"))).alias("lower"),

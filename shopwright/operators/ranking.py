@@ -1,4 +1,4 @@
-"""Global ordering and exact rank selection without single-partition windows."""
+"""Global ordering without single-partition windows."""
 
 from __future__ import annotations
 
@@ -30,52 +30,3 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "k", par
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_id", "_part", "_local", "_offset"))
-
-
-def selected_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
-                       accuracy: int = 10000) -> DataFrame:
-    """Exact interpolated quantiles (position q (n - 1)) of a continuous column, per group.
-
-    Exact percentiles usually hold every distinct value of a group in one buffer. Here each
-    group's target ranks are first bracketed with ``percentile_approx`` (rank error at most
-    n / accuracy, widened by a safety margin); the bracket is checked with exact counts and
-    falls back to the whole group if it misses. Only the few values inside a bracket are
-    sorted, so a group holding a third of all rows never goes through one buffer.
-    Returns ``*by``, ``n`` and one column ``q0, q1, ...`` per quantile.
-    """
-    by = list(by)
-    # The narrow (group, value) input is read three times, so it is written once to the
-    # work folder instead of being recomputed from its sources each time.
-    base = materialize(df.select(*by, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull()), "quantile-input")
-    margin = 4.0 / accuracy
-    probs = []
-    for q in qs:
-        probs += [max(0.0, q - margin), min(1.0, q + margin)]
-    approx = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"),
-                                   F.percentile_approx("v", probs, accuracy).alias("br"))
-    targets = approx.select(*by, "n", "mn", "mx", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"), F.col("br")[2 * i].alias("lo"),
-                 F.col("br")[2 * i + 1].alias("hi")) for i, q in enumerate(qs)])).alias("t"))
-    targets = targets.select(*by, "n", "mn", "mx", "t.*").withColumn(
-        "pos", F.col("q") * (F.col("n") - 1)).withColumn("k0", F.floor("pos").cast("long")).withColumn(
-        "k1", F.least(F.col("k0") + 1, F.col("n") - 1)).withColumn("frac", F.col("pos") - F.col("k0"))
-    joined = base.join(targets, by) if by else base.crossJoin(targets)  # targets: one row per group and quantile
-    counts = joined.groupBy(*by, "qi").agg(
-        F.sum(F.when(F.col("v") < F.col("lo"), 1).otherwise(0)).alias("below"),
-        F.sum(F.when((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")), 1).otherwise(0)).alias("inside"))
-    ok = (F.col("below") <= F.col("k0")) & (F.col("below") + F.col("inside") > F.col("k1"))
-    checked = targets.join(counts, [*by, "qi"]).select(
-        *by, "qi", "n", "k0", "k1", "frac",
-        F.when(ok, F.col("lo")).otherwise(F.col("mn")).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.col("mx")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"))
-    inside = (base.join(checked, by) if by else base.crossJoin(checked)).where(  # one row per group and quantile
-        (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*by, "qi").orderBy("v")) - 1 + F.col("below"))
-    picked = ranked.where((F.col("_r") == F.col("k0")) | (F.col("_r") == F.col("k1"))).groupBy(*by, "qi").agg(
-        F.first("n").alias("n"), F.first("frac").alias("frac"),
-        F.max(F.when(F.col("_r") == F.col("k0"), F.col("v"))).alias("v0"),
-        F.max(F.when(F.col("_r") == F.col("k1"), F.col("v"))).alias("v1"))
-    value_at = F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))
-    return picked.groupBy(*by).agg(F.first("n").alias("n"), *[
-        F.max(F.when(F.col("qi") == i, value_at)).alias(f"q{i}") for i in range(len(qs))])

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import (days_between, floor_days, gap_micros, hours_between,
                                           month_start, parse_ts)
-from shopwright.operators.ranking import global_position, selected_quantiles
+from shopwright.functions.stats import exact_quantiles
+from shopwright.operators.ranking import global_position
 from shopwright.plans.dimensions import build_customer_dim, build_geolocation_dim, build_product_dim
 from shopwright.plans.facts import build_item_fact, build_order_fact, build_payment_fact, build_review_fact
 from shopwright.sources.raw import read_raw
@@ -331,7 +332,7 @@ def _delivery_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_days_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and 90th percentile of delivery days per customer state."""
-    q = selected_quantiles(_delivery_days(spark, folder), "days", [0.5, 0.9], by=["state_name"])
+    q = exact_quantiles(_delivery_days(spark, folder), "days", [0.5, 0.9], by=["state_name"])
     return q.select("state_name", F.col("n").cast("long").alias("orders"), F.col("q0").alias("p50"),
                     F.col("q1").alias("p90"))
 

@@ -14,7 +14,7 @@ from shopwright.functions.stats import box_stats, exact_quantiles, fence_flags
 from shopwright.operators.joins import drop_orphans
 from shopwright.operators.keys import infer_members, insert_new
 from shopwright.operators.profile import distinct_with_null
-from shopwright.operators.ranking import global_position, selected_quantiles
+from shopwright.operators.ranking import global_position
 from shopwright.operators.repair import repair_coordinates, repair_orders
 from shopwright.plans.analytics import frequent_values
 from shopwright.plans.facts import closed_deal_fact
@@ -151,16 +151,22 @@ def test_global_position_with_other_columns(spark):
     assert got.join(after, "k").where("x >= next").count() == 0
 
 
-@pytest.mark.parametrize("accuracy", [10000, 10])
-def test_selected_quantiles_are_exact(spark, accuracy):
+@pytest.mark.parametrize("groups", [["g"], []])
+def test_quantiles_of_tied_and_skewed_values(spark, groups):
     rnd = random.Random(11)
-    # Made-up groups: one holds most rows, with many repeated values.
-    rows = [("big", float(rnd.randrange(500)) / 7) for _ in range(6000)] + [("small", rnd.random()) for _ in range(7)]
-    rows += [("one", 3.0)]
+    # Made-up groups: one holds most rows, with many repeated values; one has no name.
+    rows = [("big", float(rnd.randrange(500)) / 7) for _ in range(6000)] + [("big", 3.5)] * 4000 + [("small", rnd.random()) for _ in range(7)]
+    rows += [("one", 3.0), (None, 1.0), (None, 2.0), ("small", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["n"], r["q0"], r["q1"]) for r in selected_quantiles(df, "v", [0.5, 0.9], ["g"], accuracy).collect()}
-    for g in ("big", "small", "one"):
-        vals = np.array([v for gg, v in rows if gg == g])
-        assert got[g][0] == len(vals)
-        assert got[g][1] == pytest.approx(np.percentile(vals, 50), rel=1e-12)
-        assert got[g][2] == pytest.approx(np.percentile(vals, 90), rel=1e-12)
+    found = exact_quantiles(df, "v", [0.0, 0.5, 0.9, 1.0], groups).collect()
+    names = {g for g, _ in rows} if groups else {"all"}
+    assert len(found) == len(names)
+    for r in found:
+        vals = np.array([v for g, v in rows if v is not None and (not groups or g == r["g"])])
+        assert r["n"] == len(vals)
+        assert [r[f"q{i}"] for i in range(4)] == pytest.approx(np.percentile(vals, [0, 50, 90, 100]), rel=1e-12)
+
+
+def test_quantiles_without_values(spark):
+    df = spark.createDataFrame([(None,)], "v double")
+    assert [tuple(r) for r in exact_quantiles(df, "v", [0.5]).collect()] == [(None, None)]
