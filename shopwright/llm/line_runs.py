@@ -59,7 +59,9 @@ def longest_earlier_matches(levels: list[DataFrame]) -> DataFrame:
         to = (F.when(F.col("first").isNull(), F.array(row(False, own)))
               .when(F.col("first") == F.struct("doc", "pos"), F.array(row(False, own), row(True, F.lit(False))))
               .otherwise(F.array(row(True, own))))
-        state = materialize(tried.join(inner, "longer", "left").select("doc", "pos", F.explode(to).alias("to")).select("doc", "pos", "to.*"), "matches")
+        # rows that share no more lines match nothing: a short key from their place deals them over all tasks
+        dealt = tried.withColumn("longer", F.coalesce("longer", F.unhex(F.hex(F.xxhash64("doc", "pos")))))
+        state = materialize(dealt.join(inner, "longer", "left").select("doc", "pos", F.explode(to).alias("to")).select("doc", "pos", "to.*"), "matches")
     return state.where("own and lines > 0").select("doc", "pos", "lines")
 
 
