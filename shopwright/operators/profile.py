@@ -94,7 +94,8 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def shortest_decimal_text(col: str | Column) -> Column:
-    """A double as its shortest round-trip decimal text, never in exponent form for whole numbers."""
+    """A double as its shortest round-trip decimal text, without an exponent from 1e-18 up to 1e20."""
     c = F.col(col) if isinstance(col, str) else col
-    whole = (c == F.floor(c)) & (F.abs(c) < 1e16)
-    return F.when(whole, F.concat(c.cast("decimal(38,0)").cast("string"), F.lit(".0"))).otherwise(c.cast("string"))
+    text = c.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(text.contains("E") & (F.abs(c) >= 1e-18), F.coalesce(plain, text)).otherwise(text)

@@ -13,7 +13,7 @@ from shopwright.functions.columns import percent_of, round_to_second, title_case
 from shopwright.functions.stats import box_stats, exact_quantiles, fence_flags
 from shopwright.operators.joins import drop_orphans
 from shopwright.operators.keys import infer_members, insert_new
-from shopwright.operators.profile import distinct_with_null
+from shopwright.operators.profile import distinct_with_null, shortest_decimal_text
 from shopwright.operators.ranking import global_position
 from shopwright.operators.repair import repair_coordinates, repair_orders
 from shopwright.plans.analytics import frequent_values
@@ -170,3 +170,9 @@ def test_quantiles_of_tied_and_skewed_values(spark, groups):
 def test_quantiles_without_values(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert [tuple(r) for r in exact_quantiles(df, "v", [0.5]).collect()] == [(None, None)]
+
+
+def test_decimal_text_has_no_exponent(spark):
+    values = {0.0: "0.0", 250000.0: "250000.0", 12345678.9: "12345678.9", 5e7: "50000000.0", 0.00025: "0.00025", -1.5e8: "-150000000.0", 0.1: "0.1"}
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert {r["v"]: r["t"] for r in df.select("v", shortest_decimal_text("v").alias("t")).collect()} == values
