@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +80,9 @@ def score_late_risk(features: DataFrame, since: str) -> DataFrame:
     vector = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features")
     learner = LogisticRegression(labelCol="label", maxIter=50)
     model = learner.fit(vector.transform(past.withColumn("label", F.col("was_late").cast("double"))).select("features", "label"))
-    return model.transform(vector.transform(new)).select("order_id", vector_to_array("probability")[1].alias("late_risk"), "was_late")
+    # as plain columns: the model itself holds its session, which Spark can't always send to tasks
+    margin = sum((F.col(name) * float(w) for name, w in zip(RISK_FEATURES, model.coefficients)), F.lit(0.0)) + model.intercept
+    return new.select("order_id", (1 / (1 + F.exp(-margin))).alias("late_risk"), "was_late")
 
 
 def late_delivery_risk(spark: SparkSession, folder: str, since: str = "2023-01-01") -> DataFrame:

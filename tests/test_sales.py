@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shopwright.plans import sales
@@ -86,6 +87,13 @@ def test_later_events_change_no_risk(spark, sf001):
     assert risks[0] and risks[0] == pytest.approx(risks[1])
 
 
+def test_risks_after_a_query_with_observed_metrics(spark, sf001):
+    seen = Observation()
+    spark.range(10).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    risks = [r["late_risk"] for r in late_delivery_risk(spark, sf001).collect()]
+    assert seen.get == {"n": 10} and risks and all(0 <= r <= 1 for r in risks)
+
+
 def test_without_past_outcomes_all_risks_are_equal(spark, sf0001):
     tables = [read_raw(spark, sf0001, f"shop_{name}") for name in ("orders", "order_items", "customers", "sellers")]
     assert {r["late_risk"] for r in score_late_risk(purchase_features(*tables), "2000-01-01").collect()} == {0.5}
