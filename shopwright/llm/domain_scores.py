@@ -6,8 +6,8 @@ words are taken out of the counts before it is scored, so it can't vouch for its
 smoothing, a text's loss is a sum over its bigrams and their first words, each looked up once.
 
 Counts stay in a table that grows with the corpus. Only bigrams and words that make up at least one in
-``HEAD`` of all counts, so at most ``HEAD`` of them, are sent to every task. That covers frequent words
-before any shuffle; what is left to join has no hot key. Keys of one text only can't change a score, and
+``HEAD`` of all counts, so at most ``HEAD`` of them, are sent to every task. In prose these are few keys but
+most of what a text holds, so far less is shuffled; what is left to join has no hot key. Keys of one text only can't change a score, and
 a filter of fixed size keeps most of them from being shuffled to it.
 """
 
@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 from shopwright.llm.shingles import MIX, bit_filter, letters_only, map_texts, may_hold, mixed, slices, word_hashes
 from shopwright.session import materialize
 
-HEAD = 50_000
+#: At 24 bytes each, frequent keys take 100 MB at most; in prose they are a tenth of that.
+HEAD = 4_000_000
 #: Bits of the filter of keys that several texts share: 2 ** 27 bits are 16 MB.
 FILTER_BITS = 27
 #: Added to each bigram's count.
 SMOOTHING = 0.01
-#: Lists into which the keys of each part are dealt; tasks that add up counts can't be more.
+#: Lists into which the keys of each task are dealt; tasks that add up counts can't be more.
 SLOTS = 4096
+#: Keys that a task holds, at 20 bytes each, to add up their counts before it sends them.
+HELD = 4_000_000
 START = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,22 +57,44 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(part.start, part.stop - part.start)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each part's keys: in all of its texts, in its target texts, and the number of texts.
+def _added(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Distinct keys, sorted, with the sums of their counts. Each part is (keys, counts...)."""
+    keys, *counts = (np.concatenate(column) for column in zip(*parts, strict=True))
+    order = np.argsort(keys)
+    keys = keys[order]
+    begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[begin], *(np.add.reduceat(c[order], begin, dtype=np.int32) if len(begin) else c for c in counts)
+
+
+def _lists(keys: np.ndarray, n: np.ndarray, t: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+    """Keys and counts in lists, one for each ``SLOTS``-th of all keys, which takes half the room of a row for each.
 
-    Keys go out in lists, one for each ``SLOTS``-th of all keys, which takes half the room of a row for each.
+    Most keys occur once. They have lists of their own without counts, apart for those in target texts.
     """
+    kind = np.where((n == 1) & (docs == 1), t, 2)
+    group = kind * SLOTS + (keys >> 1) % SLOTS
+    order = np.argsort(group, kind="stable")
+    used, begin = np.unique(group[order], return_index=True)
+    ends, once = np.append(begin, len(order)), int(np.count_nonzero(kind < 2))
+    some = pa.array(np.maximum(ends - once, 0), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used % SLOTS), pa.array(used // SLOTS, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order])),
+         *(pa.ListArray.from_arrays(some, pa.array(c[order[once:]], pa.int32())) for c in (n, t, docs))], ["slot", "target", "key", "n", "t", "docs"])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the task's keys: in all of its texts, in its target texts, and the number of texts."""
+    held: list[tuple[np.ndarray, ...]] = []
     for part in _parts(batches):
         docs, keys, n, _ = entries(part.column(1).to_pylist())
-        target = part.column(2).to_numpy(zero_copy_only=False).astype(bool)[docs]
-        distinct, at = np.unique(keys, return_inverse=True)
-        sums = [np.bincount(at, w, len(distinct)).astype(np.int32) for w in (n, n * target, np.ones(len(n)))]
-        slot = (distinct >> 1) % SLOTS
-        order = np.argsort(slot, kind="stable")
-        used, begin = np.unique(slot[order], return_index=True)
-        ends = pa.array(np.append(begin, len(order)), pa.int32())
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in (distinct, *sums))],
-                                         ["slot", "key", "n", "t", "docs"])
+        n = n.astype(np.int32)
+        held.append(_added([(keys, n, n * part.column(2).to_numpy(zero_copy_only=False).astype(np.int32)[docs], np.ones_like(n))]))
+        if sum(len(keys) for keys, *_ in held) > HELD:
+            held = [_added(held)]
+            if len(held[0][0]) > HELD * 3 // 4:
+                yield _lists(*held.pop())
+    if held:
+        yield _lists(*_added(held))
 
 
 def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -81,15 +106,16 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, id_col: str = "
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(is_target, F.lit(False)).alias("target"))
     seen, is_word = Observation(), F.col("key").bitwiseAND(1) == 0
-    lists = map_texts(rows, _count, "slot long, key array<long>, n array<int>, t array<int>, docs array<int>").repartition("slot")
-    counts = lists.select("slot", F.inline(F.arrays_zip("key", "n", "t", "docs"))).groupBy("slot", "key").agg(*[F.sum(c).alias(c) for c in ("n", "t", "docs")])
+    lists = map_texts(rows, _count, "slot long, target int, key array<long>, n array<int>, t array<int>, docs array<int>").repartition("slot")
+    once = {"n": F.lit(1), "t": F.col("target"), "docs": F.lit(1)}
+    counts = lists.select("slot", "target", F.inline(F.arrays_zip("key", *once))).groupBy("slot", "key").agg(*[F.sum(F.coalesce(c, one)).alias(c) for c, one in once.items()])
     counts = counts.observe(seen, F.sum(F.when(is_word, F.col("n"))).alias("n"), F.sum(F.when(is_word, F.col("t"))).alias("t"), F.count(F.when(is_word, 1)).alias("words"))
     # what stands in one text only is gone once that text's own words are taken out
     counts = materialize(counts.where("docs > 1").drop("docs", "slot"), "ngrams")
     total = {name: value or 0 for name, value in seen.get.items()}
     scale = total["t"] / max(total["n"], 1)
     bound = 2 * total["n"] / HEAD
-    head = counts.where(F.col("n") >= bound).orderBy("key").toPandas()
+    head = counts.where(F.col("n") >= bound).toArrow().sort_by("key")
     sent = spark.sparkContext.broadcast(tuple(head[c].to_numpy() for c in ("key", "n", "t")))
 
     shared = spark.sparkContext.broadcast(bit_filter(counts, "key", FILTER_BITS))

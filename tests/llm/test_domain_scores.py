@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +40,18 @@ def test_no_rows_and_no_target(spark):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string, good boolean")
     assert cross_entropy_difference(docs.where("false"), F.col("good")).count() == 0
     assert {r["score"] for r in cross_entropy_difference(docs, F.lit(False)).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("held", [1, 4_000_000])
+def test_a_task_sends_each_key_once_unless_it_holds_too_many(monkeypatch, held):
+    monkeypatch.setattr(domain_scores, "HELD", held)
+    batches = [pa.record_batch([[i], [text], [good]], ["id", "text", "target"]) for i, text, good in ((0, "the cat the cat", True), (1, "the cat", False), (2, "a dog", True))]
+    sent = Counter()
+    total = Counter()
+    for batch in domain_scores._count(iter(batches)):
+        for row in batch.to_pylist():
+            for at, key in enumerate(row["key"]):
+                sent[key] += 1
+                total[key] += row["n"][at] if row["n"] else 1
+    # pairs: start-the 2, the-cat 3, cat-the 1, start-a 1, a-dog 1; first words: start 3, the 3, cat 1, a 1
+    assert sorted(total.values()) == [1, 1, 1, 1, 1, 2, 3, 3, 3] and max(sent.values()) == (1 if held > 1 else 3)
