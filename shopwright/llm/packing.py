@@ -110,7 +110,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, seen, task = encoder(tokenizer), np.zeros(capacity + 1, dtype=np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), 1_000_000):
                 size = part.stop - part.start
                 ids, counts = tokens.encode(batch.column(1).slice(part.start, size))
                 out, begin = [], 0

@@ -86,13 +86,13 @@ def slices(counts: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` with batches of few megabytes, since texts can be long.
+    """``mapInArrow`` with batches of 2 MB, since texts can be long and their words and hashes take many times their room.
 
     The batch size is a setting of the session, which stays as set here: Spark reads it when the
     result is computed.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
     return df.mapInArrow(function, schema)
 
 
