@@ -1,11 +1,12 @@
 """Turn a raw document table into packed training sequences, stage by stage.
 
-Each stage takes (spark, docs, folder) and works on all documents that the one before kept; ``folder``
-holds the tables of labels and of benchmark items. All stages but the last return the columns of the
-document table.
+Each stage takes (spark, docs, folder) and works on all documents that the one before kept; ``docs`` is
+read from Parquet files and ``folder`` holds the tables of labels and of benchmark items. All stages but
+the last return the columns of the document table.
 
-Each row is a document of its own, also where ids are null or repeated: a row loaded twice is packed
-once, as the near-duplicate stage keeps one of the two. Null and empty texts pass all filters and are
+Each row is a document of its own, also where ids are null or repeated: its place in the files tells it
+apart, so no stage stores the texts again to number them. A row loaded twice is packed once, as the
+near-duplicate stage keeps one of the two. Null and empty texts pass all filters and are
 packed as an end token alone. Empty tables stay empty.
 """
 
@@ -20,18 +21,13 @@ from shopwright.llm.near_duplicates import near_duplicates
 from shopwright.llm.packing import pack
 from shopwright.llm.toxicity import toxicity_scores
 from shopwright.session import materialize
-
+from shopwright.sources.raw import with_position
 
 ROW = "_row_number"  # columns that stages add for their own use
 SCORE = "_toxic_score"
 DROPPED = "_dropped_lines"
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """A stored copy of the documents with a number that tells rows apart. It is stored since Spark may number otherwise when it reads again."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are likelier clean than toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -40,21 +36,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete later copies of long line runs; documents of which nothing is left go."""
-    found = drop_repeated_runs(numbered(docs), id_col=ROW, count_col=DROPPED).where((F.col(DROPPED) == 0) | (F.col("text") != ""))
+    found = drop_repeated_runs(with_position(docs, ROW), id_col=ROW, count_col=DROPPED).where((F.col(DROPPED) == 0) | (F.col("text") != ""))
     changed = F.when(F.col(DROPPED) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return found.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    rows = numbered(docs)
+    rows = with_position(docs, ROW)
     copies = near_duplicates(rows, id_col=ROW).where("id <> component").select(F.col("id").alias(ROW))
     return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    rows = numbered(docs)
+    rows = with_position(docs, ROW)
     leaks = contained_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=ROW)
     return rows.join(leaks.select(F.col("doc").alias(ROW)), ROW, "left_anti").select(docs.columns)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import corpus_pipeline
+from shopwright.session import work_dir
 
 TOXIC = ["grobble", "snarfing", "vexwit"]  # made-up words stand for insults
 
@@ -59,6 +61,19 @@ def test_each_stage_takes_what_it_should(spark, scratch):
     assert all(len(r["ids"]) == 4 * r["length"] for r in packed)
 
 
+def test_stages_store_no_copy_of_the_texts(spark, scratch):
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.randrange(16**8):08x}" for _ in range(1000)) for _ in range(200)]
+    _write(spark, scratch, [(i, t, "en", len(t)) for i, t in enumerate(texts)], [], [(1, "an item that no document holds")])
+    docs, folder = spark.read.parquet(f"{scratch}/documents.parquet"), Path(work_dir(spark).removeprefix("file:"))
+    stored = lambda at: sum(p.stat().st_size for p in at.rglob("*.parquet"))
+    for k, (name, stage) in enumerate(corpus_pipeline.STAGES[1:4]):
+        before = stored(folder)
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/kept{k}")
+        assert spark.read.parquet(f"{scratch}/kept{k}").count() == len(texts)
+        assert stored(folder) - before < stored(Path(scratch, "documents.parquet")) / 4, name
+
+
 def test_empty_tables(spark, scratch):
     _write(spark, scratch, [], [], [])
     assert corpus_pipeline.run(spark, scratch).count() == 0
